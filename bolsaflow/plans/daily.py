@@ -192,7 +192,8 @@ def run_daily(spark: SparkSession, root: str, run_date: dt.date, pages: DataFram
 def bootstrap_history(spark: SparkSession, root: str, fund: DataFrame, quotes: DataFrame,
                       load: str = "backfill") -> None:
     """Start a root from landed snapshot history: land the snapshots by day,
-    replay them into silver (oldest day first) and write the calendar.
+    replay every day landed below ``root`` into silver (oldest day first) and
+    write the calendar.
 
     Rows of different days never share a (ticker, day) key, so appending all
     days in one load, ids ordered by day, gives the same history as appending
@@ -236,17 +237,6 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
     last = cal.run_days((pages, "snapshot_day"), (docs, "snapshot_day"),
                         (fund, "_extracted_date"), (quotes, "_extracted_date")).agg(F.max("day")).first()[0]
     bootstrap_history(spark, root, fund, quotes, load="replay")
-    landed_f = spark.read.parquet(layers.bronze_fundamentus)
-    landed_q = spark.read.parquet(layers.bronze_brapi)
-    for bronze, history, schema, conform in (
-        (landed_q, layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes),
-        (landed_f, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS, silver.conform_fundamentals),
-    ):
-        storage.append_history(spark, history, conform(bronze), schema, FEED_KEYS, "replay-payloads",
-                               silver.number_by_day)
-    stored = spark.read.parquet(layers.silver_tempo)
-    all_days = cal.run_days((landed_f, "_extracted_date"), (landed_q, "_extracted_date"))
-    cal.extension(stored, all_days).write.mode("append").parquet(layers.silver_tempo)
     stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
     stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
     users_s = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))

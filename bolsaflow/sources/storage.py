@@ -141,5 +141,6 @@ def append_history(spark: SparkSession, path: str, batch: DataFrame, schema: Str
     numbered = number(fresh, start).select(*[f.name for f in schema.fields])
     target = f"{path}/load={load_key}"
     numbered.write.mode("overwrite").partitionBy(day_col).parquet(target)
-    written = spark.read.parquet(target)
+    # The schema is given because a load that added no rows wrote no files.
+    written = spark.read.schema(schema).parquet(target)
     return written.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
