@@ -56,8 +56,24 @@ def key_violations(df: DataFrame, primary: Sequence[str] = (), unique: Sequence[
 
 def require_keys(df: DataFrame, name: str, primary: Sequence[str] = (),
                  unique: Sequence[Sequence[str]] = ()) -> None:
-    """Raise ``KeyViolationError`` naming a few violations, if there are any."""
-    found = key_violations(df, primary, unique).limit(5).collect()
+    """Raise ``KeyViolationError`` naming a few violations, if there are any.
+
+    One aggregation per key: a NULL primary key forms its own group, so NULL
+    and repeated primary keys are found by the same pass.
+    """
+    found = []
+    if primary:
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary])
+        groups = df.groupBy(*primary).agg(F.count(F.lit(1)).alias("rows"), F.max(any_null).alias("_null"))
+        found += [(("id_null" if r["_null"] else "id_repeated"), r["key"], r["rows"]) for r in
+                  groups.where((F.col("rows") > 1) | F.col("_null"))
+                  .select(_key_text(primary).alias("key"), "rows", "_null").limit(5).collect()]
+    for cols in unique:
+        cols = list(cols)
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        found += [("_".join(cols) + "_repeated", r["key"], r["rows"]) for r in
+                  df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+                  .where(F.col("rows") > 1).select(_key_text(cols).alias("key"), "rows").limit(5).collect()]
     if found:
-        shown = ", ".join(f"{r['check_name']}({r['key']}) x{r['rows']}" for r in found)
+        shown = ", ".join(f"{check}({key}) x{rows}" for check, key, rows in found[:5])
         raise KeyViolationError(f"{name}: key violations: {shown}")

@@ -77,14 +77,23 @@ def parse_screen_pages(pages: DataFrame, latest_only: bool = True) -> DataFrame:
     """
     if latest_only:
         pages = latest_fetches(pages, "page_id")
-    rows = table_rows(pages).withColumn("_names", F.transform("header", normalize_header))
+    rows = table_rows(pages).select(
+        "snapshot_day", "cells", F.transform("header", normalize_header).alias("_names"))
+    # All numeric cells of a row are parsed by one array expression, which keeps
+    # the generated code small however many columns the screen has.
+    numbers = F.transform(
+        F.arrays_zip(F.col("_names").alias("n"), F.col("cells").alias("t")),
+        lambda c: F.when(~c["n"].isin(*TEXT_COLUMNS), parse_number(c["t"])))
+    parsed = rows.select("snapshot_day", "cells", "_names", numbers.alias("_numbers"))
     out = []
     for field in BRONZE_FUNDAMENTALS.fields:
         if field.name == "_extracted_date":
             out.append(F.col("snapshot_day").cast("date").alias("_extracted_date"))
             continue
-        idx = F.array_position("_names", F.lit(field.name))
-        cell = F.nullif(F.when(idx > 0, F.try_element_at("cells", idx.cast("int"))), F.lit(""))
-        value = cell if field.name in TEXT_COLUMNS else parse_number(cell)
+        idx = F.array_position("_names", F.lit(field.name)).cast("int")
+        source = "cells" if field.name in TEXT_COLUMNS else "_numbers"
+        value = F.when(idx > 0, F.try_element_at(source, idx))
+        if field.name in TEXT_COLUMNS:
+            value = F.nullif(value, F.lit(""))
         out.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*out)
+    return parsed.select(*out)
