@@ -67,25 +67,26 @@ def header_cells(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     return pages.select(id_col, F.explode(_cell_texts(first_row)).alias("raw_header"))
 
 
-def parse_screen_pages(pages: DataFrame, latest_only: bool = True) -> DataFrame:
+def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool = False) -> DataFrame:
     """Typed fundamentals snapshot rows from landed pages.
 
     Header texts name the columns after normalization; papel and the percent
     columns stay text, every other cell is a Brazilian number (a cell that does
     not parse fails the job), an empty cell is NULL, repeated rows stay, and
-    _extracted_date is the page's snapshot_day.
+    _extracted_date is the page's snapshot_day. ``keep_id`` adds the page_id
+    of each row's page as the first column.
     """
     if latest_only:
         pages = latest_fetches(pages, "page_id")
     rows = table_rows(pages).select(
-        "snapshot_day", "cells", F.transform("header", normalize_header).alias("_names"))
+        "page_id", "snapshot_day", "cells", F.transform("header", normalize_header).alias("_names"))
     # All numeric cells of a row are parsed by one array expression, which keeps
     # the generated code small however many columns the screen has.
     numbers = F.transform(
         F.arrays_zip(F.col("_names").alias("n"), F.col("cells").alias("t")),
         lambda c: F.when(~c["n"].isin(*TEXT_COLUMNS), parse_number(c["t"])))
-    parsed = rows.select("snapshot_day", "cells", "_names", numbers.alias("_numbers"))
-    out = []
+    parsed = rows.select("page_id", "snapshot_day", "cells", "_names", numbers.alias("_numbers"))
+    out = [F.col("page_id")] if keep_id else []
     for field in BRONZE_FUNDAMENTALS.fields:
         if field.name == "_extracted_date":
             out.append(F.col("snapshot_day").cast("date").alias("_extracted_date"))

@@ -20,12 +20,13 @@ STOCK = StructType([
 DOCUMENT = StructType([StructField("stocks", ArrayType(STOCK))])
 
 
-def parse_quote_docs(docs: DataFrame, latest_only: bool = True) -> DataFrame:
+def parse_quote_docs(docs: DataFrame, latest_only: bool = True, keep_id: bool = False) -> DataFrame:
     """One typed row per element of each document's top-level ``stocks`` array.
 
     A missing key or JSON null gives NULL, other keys are ignored, strings are
     kept exactly as decoded. A body that is not JSON or lacks the array fails
-    the job; an empty array gives no rows.
+    the job; an empty array gives no rows. ``keep_id`` adds the doc_id of each
+    row's document as the first column.
     """
     if latest_only:
         docs = latest_fetches(docs, "doc_id")
@@ -34,12 +35,12 @@ def parse_quote_docs(docs: DataFrame, latest_only: bool = True) -> DataFrame:
         F.from_json("body", DOCUMENT, {"mode": "FAILFAST"}).alias("_doc"))
     message = F.concat(F.lit("quote document without a stocks array: "), F.col("doc_id").cast("string"))
     stocks = parsed.select(
-        "snapshot_day",
+        "doc_id", "snapshot_day",
         F.when(F.col("_doc.stocks").isNull(), F.raise_error(message))
         .otherwise(F.col("_doc.stocks")).alias("_stocks"))
-    flat = stocks.select("snapshot_day", F.inline("_stocks"))
+    flat = stocks.select("doc_id", "snapshot_day", F.inline("_stocks"))
     return flat.select(
-        "stock", "name", "close", "change",
+        *(["doc_id"] if keep_id else []), "stock", "name", "close", "change",
         F.col("volume").try_cast("decimal(38,6)").cast("long").alias("volume"),
         "market_cap", "logo", "sector", "type",
         F.col("snapshot_day").cast("date").alias("_extracted_date"))
