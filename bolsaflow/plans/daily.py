@@ -12,8 +12,10 @@ Storage layout below a root folder::
                               feed histories, one folder per load
     gold/<table>              the star schema, rebuilt whole (dim_tempo grows)
 
-Every write of a run is keyed by the run day, so rerunning a day that stopped
-part way replaces what it wrote before instead of adding to it.
+Every write of a run is keyed by the run day (history loads also by a digest
+of the day's landed rows), so retrying a day that stopped part way replaces
+what it wrote before instead of adding to it, while a re-fetch of a loaded day
+is appended insert-if-absent: stored rows keep their first values.
 """
 
 from __future__ import annotations
@@ -122,7 +124,6 @@ def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
     storage.publish_table(silver.conform_trades(landed).select(*names(SILVER_TRADES)),
                           layers.silver_negociacoes, "silver negociacoes", primary=["id"])
 
-    load = f"run-{run_date.isoformat()}"
     for bronze_path, history, schema, conform in (
         (layers.bronze_brapi, layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes),
         (layers.bronze_fundamentus, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS,
@@ -131,9 +132,11 @@ def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
         bronze = storage.read_or_none(spark, bronze_path)
         if bronze is None:
             continue
-        day = bronze.where(F.col("_extracted_date") == F.lit(run_date))
-        storage.append_history(spark, history, conform(day), schema, FEED_KEYS, load,
-                               silver.number_by_day)
+        day = conform(bronze.where(F.col("_extracted_date") == F.lit(run_date)))
+        # Retrying a run with the same landed rows replaces its own load; a
+        # re-fetch with other rows is a new load, appended insert-if-absent.
+        load = f"run-{run_date.isoformat()}-{storage.fingerprint(day)}"
+        storage.append_history(spark, history, day, schema, FEED_KEYS, load, silver.number_by_day)
 
 
 def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:

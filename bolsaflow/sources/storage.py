@@ -109,6 +109,14 @@ def publish_table(df: DataFrame, path: str, name: str, primary: Sequence[str] =
 
 # ---------------------------------------------------------------- history tables
 
+def fingerprint(df: DataFrame) -> str:
+    """An order-independent digest of the rows of ``df`` (row count and the sum
+    of row hashes), computed in one map-side combined aggregation."""
+    agg = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{agg['n']}-{int(agg['h'] or 0) % (1 << 64):016x}"
+
+
 def read_history(spark: SparkSession, path: str, schema: StructType,
                  exclude_load: str | None = None) -> DataFrame:
     """All loads of a history table, in ``schema`` column order."""
