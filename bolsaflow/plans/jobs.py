@@ -575,3 +575,11 @@ def query_layers_sql(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "layers_sql")
     daily.replay_history(spark, root, src.fund, src.quotes, src.pages, src.docs, src.users, src.trades)
     return daily.query_layers(spark, root, MONTHLY_TRADED_VALUE_SQL)
+
+
+def validate_landed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every landed snapshot day of both feeds against the declared
+    landed schema before it is loaded."""
+    from bolsaflow.plans.quality import validate_feeds
+    src = Landed(spark, folder)
+    return validate_feeds(src.fund, src.quotes)
