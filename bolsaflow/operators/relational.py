@@ -32,6 +32,10 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> Data
     return batch.join(existing.select(*keys).where(all_present(keys)).distinct(), list(keys), "left_anti")
 
 
+# Number of spreads for left rows whose key is NULL (they can never match).
+NULL_KEY_SPREAD = 4096
+
+
 def lookup_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str],
                   label: str, left_keys: Sequence[str] | None = None,
                   matched: str | None = None) -> DataFrame:
@@ -39,28 +43,27 @@ def lookup_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], values
 
     NULL keys never match. A left row whose key matches two or more right rows
     fails the job, so the join can never multiply rows. The right side is
-    reduced to one row per key (map-side combined) before the join; left rows
-    with a NULL key skip the join, so they cannot pile up in one partition.
+    reduced to one row per key (a map-side combined hash aggregate; with one
+    row per key each column's max is that row's value) before the join.
+    Left rows with a NULL key get a salt in the join key, so they spread over
+    many partitions instead of piling up in one.
     ``matched`` names an optional boolean column telling whether a row matched.
     """
     lkeys = list(left_keys or keys)
     rkeys = list(keys)
     agg = (right.where(all_present(rkeys)).groupBy(*rkeys)
-           .agg(F.count(F.lit(1)).alias("_matches"), F.max(F.struct(*values)).alias("_match")))
-    agg = agg.select(*[F.col(r).alias(f"_k{i}") for i, r in enumerate(rkeys)], "_matches", "_match")
-    match_type = agg.schema["_match"].dataType
+           .agg(F.count(F.lit(1)).alias("_matches"), *[F.max(v).alias(f"_v{i}") for i, v in enumerate(values)]))
+    agg = agg.select(*[F.col(r).alias(f"_k{i}") for i, r in enumerate(rkeys)], "_matches",
+                     *[f"_v{i}" for i in range(len(values))], F.lit(0).alias("_rsalt"))
+    salt = F.when(all_present(lkeys), F.lit(0)).otherwise(
+        1 + F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SPREAD)))
     cond = reduce(lambda a, b: a & b, [F.col(lk) == F.col(f"_k{i}") for i, lk in enumerate(lkeys)])
     message = F.concat(F.lit(f"{label}: a row matches several rows for key "),
                        F.concat_ws("|", *[F.col(k).cast("string") for k in lkeys]))
-    keyed = left.where(all_present(lkeys)).join(agg, cond, "left").where(
-        F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.lit(True)))
-    flag_hit = [F.col("_matches").isNotNull().alias(matched)] if matched else []
-    flag_miss = [F.lit(False).alias(matched)] if matched else []
-    keyed = keyed.select(*left.columns, *[F.col(f"_match.{v}").alias(v) for v in values], *flag_hit)
-    unkeyed = left.where(~all_present(lkeys)).select(
-        *left.columns, *[F.lit(None).cast(match_type[v].dataType).alias(v) for v in values],
-        *flag_miss)
-    return keyed.unionByName(unkeyed)
+    joined = left.withColumn("_lsalt", salt).join(agg, cond & (F.col("_lsalt") == F.col("_rsalt")), "left")
+    checked = joined.where(F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.lit(True)))
+    flag = [F.col("_matches").isNotNull().alias(matched)] if matched else []
+    return checked.select(*left.columns, *[F.col(f"_v{i}").alias(v) for i, v in enumerate(values)], *flag)
 
 
 def build_dimension(df: DataFrame, attrs: Sequence[str], id_col: str = "id") -> DataFrame:

@@ -583,3 +583,16 @@ def validate_landed_schema(spark: SparkSession, folder: str) -> DataFrame:
     from bolsaflow.plans.quality import validate_feeds
     src = Landed(spark, folder)
     return validate_feeds(src.fund, src.quotes)
+
+
+def monthly_traded_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded value per month and asset class."""
+    return reports.monthly_traded_value(Landed(spark, folder).priced(False))
+
+
+def sector_screen_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen hits per fundamentals day and quote sector."""
+    src = Landed(spark, folder)
+    ind = gold.indicator_rows(silver.conform_fundamentals(src.fund), silver.conform_quotes(src.quotes),
+                              quote_values=("sector",))
+    return reports.sector_screen_hits(ind)

@@ -376,3 +376,25 @@ def load_key_violations(users: DataFrame, trades: DataFrame, fund: DataFrame,
     trade = fund_dups.join(traded, ["ticker", "day"], "left_semi").select(
         F.lit("trade_fanout").alias("check_name"), key.alias("key"), F.col("rows").cast("long"))
     return user_checks.unionByName(indicator).unionByName(trade)
+
+
+def monthly_traded_value(priced: DataFrame) -> DataFrame:
+    """Per calendar month of the trade day and asset class: trades, priced
+    trades, their total value and sales."""
+    return priced.groupBy(F.trunc("data_movimentacao", "month").alias("month"), "tipo_ativo").agg(
+        F.count(F.lit(1)).alias("trades"), F.count("valor_total").alias("priced"),
+        F.sum("valor_total").alias("total_value"),
+        F.sum(is_sale("tipo_negociacao").cast("long")).alias("sells")).select(
+        "month", "tipo_ativo", F.col("trades").cast("long"), F.col("priced").cast("long"),
+        "total_value", F.col("sells").cast("long"))
+
+
+def sector_screen_hits(indicators: DataFrame, rules=DEFAULT_SCREEN_RULES) -> DataFrame:
+    """Per fundamentals day and sector of the same-day quote (NULL without
+    one): screened tickers, rows passing the screen and distinct hit tickers."""
+    hit = passes_screen(rules)
+    return indicators.groupBy("day", "sector").agg(
+        F.countDistinct("ticker").alias("tickers"), F.sum(hit.cast("long")).alias("hits"),
+        F.countDistinct(F.when(hit, F.col("ticker"))).alias("hit_tickers")).select(
+        "day", "sector", F.col("tickers").cast("long"), F.col("hits").cast("long"),
+        F.col("hit_tickers").cast("long"))

@@ -114,3 +114,15 @@ def test_calendar_never_fills_skipped_days(spark):
     assert dt.date(2024, 1, 4) not in calendar
     assert calendar[dt.date(2024, 1, 5)] == spine_end + 1
     assert calendar[dt.date(2024, 1, 6)] == spine_end + 2
+
+
+def test_cast_to_schema_rounds_and_fails_on_bad_text(spark):
+    from bolsaflow.operators.casts import cast_to_schema
+    from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
+    schema = StructType([StructField("id", LongType()), StructField("q", IntegerType()),
+                         StructField("d", DateType())])
+    df = spark.sql("SELECT '12' AS id, 2.6D AS q, TIMESTAMP '2025-01-02 23:00:00 UTC' AS d, 'x' AS extra")
+    assert tuple(cast_to_schema(df, schema).first()) == (12, 3, dt.date(2025, 1, 2))
+    bad = spark.sql("SELECT 'x1' AS id, 1.0D AS q, TIMESTAMP '2025-01-02 00:00:00 UTC' AS d")
+    with pytest.raises(Exception, match="cannot read id"):
+        cast_to_schema(bad, schema).collect()
