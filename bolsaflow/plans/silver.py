@@ -54,6 +54,11 @@ def conform_quotes(bronze: DataFrame) -> DataFrame:
         day_column(bronze, "_extracted_date").alias("extracted_date"))
 
 
+# Columns hashed to spread a day's rows over blocks: cheap raw columns, so the
+# counting passes never evaluate the parsed ones.
+SPREAD_COLUMNS = ("ticker", "cotacao", "close", "volume")
+
+
 def number_by_day(df: DataFrame, start: int = 0, day_col: str = "extracted_date") -> DataFrame:
     """Gap-free ids from start + 1 with every row of a later day above every
     row of an earlier day; the order within a day is by row hash.
@@ -62,11 +67,12 @@ def number_by_day(df: DataFrame, start: int = 0, day_col: str = "extracted_date"
     a large day is numbered by many tasks.
     """
     cols = [c for c in df.columns if c != "id"]
+    spread = [c for c in SPREAD_COLUMNS if c in cols] or cols
     per_day = df.groupBy(day_col).agg(F.count(F.lit(1)).alias("_day_rows"))
     # One row per run day: bounded by the number of calendar days.
     blocks = F.greatest(F.ceil(F.col("_day_rows") / F.lit(BLOCK_ROWS)), F.lit(1))
     keyed = df.join(F.broadcast(per_day), day_col).withColumn(
-        "_block", F.pmod(F.xxhash64(*cols), blocks))
+        "_block", F.pmod(F.xxhash64(*spread), blocks))
     numbered = number_in_blocks(keyed, [day_col, "_block"], cols, start)
     return numbered.select("id", *cols)
 

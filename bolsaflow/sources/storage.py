@@ -51,8 +51,12 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 # ---------------------------------------------------------------- snapshots
 
 def write_snapshot(df: DataFrame, path: str, day_col: str = "_extracted_date") -> None:
-    """Land snapshot rows partitioned by day; only the days present are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Land snapshot rows partitioned by day; only the days present are replaced.
+
+    The rebalance hint lets adaptive execution spread the rows over tasks by
+    day, splitting a large day and merging small ones, so files stay sized.
+    """
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
 
