@@ -5,8 +5,9 @@ ways are offered instead:
 
 * ``number_in_blocks``: the caller cuts the order into contiguous blocks of
   bounded size (for trades: a user and a range of sheet positions). Block row
-  counts are pre-aggregated map-side, a running sum over the small block table
-  gives each block its offset, and ``row_number`` runs within each block.
+  counts are pre-aggregated map-side and checkpointed, a running sum over the
+  block table gives each block its offset (itself distributed when the table
+  is large), and ``row_number`` runs within each block.
 * ``number_sorted``: a global sort (range-partitioned, so even a dominant key
   prefix is split when the full key is unique), materialised with a reliable
   checkpoint so partition contents are fixed, then per-partition offsets.
@@ -26,6 +27,8 @@ from bolsaflow.session import state_root
 
 # Upper bound of rows per block in ``number_in_blocks``.
 BLOCK_ROWS = 1 << 16
+# Largest block table whose running sum is taken in one ordered pass.
+SINGLE_PASS_BLOCKS = 1_000_000
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -41,11 +44,9 @@ def number_in_blocks(df: DataFrame, block_cols: Sequence[str], order_cols: Seque
     total within a block (rows equal in all of them are interchangeable).
     """
     blocks = list(block_cols)
-    counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_block_rows"))
-    # One row per block: small next to the data, so one ordered pass is cheap.
-    running = Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        *blocks, (F.sum("_block_rows").over(running) - F.col("_block_rows")).alias("_block_offset"))
+    state_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_block_rows")).checkpoint(eager=True)
+    offsets = running_offsets(counts, blocks, "_block_rows", "_block_offset")
     within = Window.partitionBy(*blocks).orderBy(*_cols(order_cols))
     numbered = df.join(offsets, blocks).withColumn(
         id_col,
@@ -53,6 +54,28 @@ def number_in_blocks(df: DataFrame, block_cols: Sequence[str], order_cols: Seque
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
 
+def running_offsets(counts: DataFrame, order: Sequence[str], size_col: str,
+                    offset_col: str) -> DataFrame:
+    """``order`` columns and ``offset_col``: the sum of ``size_col`` over all
+    earlier rows of ``counts`` in ``order``.
+
+    A table of up to ``SINGLE_PASS_BLOCKS`` rows is summed in one ordered pass;
+    a larger one is range-partitioned, summed per partition, and the partition
+    totals (one row per partition) give each partition its start.
+    """
+    before = Window.unboundedPreceding, Window.currentRow
+    if counts.limit(SINGLE_PASS_BLOCKS + 1).count() <= SINGLE_PASS_BLOCKS:
+        running = Window.orderBy(*order).rowsBetween(*before)
+        return counts.select(*order, (F.sum(size_col).over(running) - F.col(size_col)).alias(offset_col))
+    ordered = counts.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    totals = ordered.groupBy("_part").agg(F.sum(size_col).alias("_part_rows"))
+    by_part = Window.orderBy("_part").rowsBetween(*before)
+    starts = totals.select("_part", (F.sum("_part_rows").over(by_part) - F.col("_part_rows")).alias("_start"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(*before)
+    return ordered.join(F.broadcast(starts), "_part").select(
+        *order, (F.col("_start") + F.sum(size_col).over(within) - F.col(size_col)).alias(offset_col))
+
+
 def number_sorted(df: DataFrame, order_cols: Sequence[Column | str], start: int = 0,
                   id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = start+1, ... in the global order of ``order_cols``.
