@@ -5,9 +5,9 @@ ways are offered instead:
 
 * ``number_in_blocks``: the caller cuts the order into contiguous blocks of
   bounded size (for trades: a user and a range of sheet positions). Block row
-  counts are pre-aggregated map-side and checkpointed, a running sum over the
-  block table gives each block its offset (itself distributed when the table
-  is large), and ``row_number`` runs within each block.
+  counts are pre-aggregated map-side, a running sum over the block table gives
+  each block its offset (itself distributed when the table is large), and
+  ``row_number`` runs within each block.
 * ``number_sorted``: a global sort (range-partitioned, so even a dominant key
   prefix is split when the full key is unique), materialised with a reliable
   checkpoint so partition contents are fixed, then per-partition offsets.
@@ -44,8 +44,7 @@ def number_in_blocks(df: DataFrame, block_cols: Sequence[str], order_cols: Seque
     total within a block (rows equal in all of them are interchangeable).
     """
     blocks = list(block_cols)
-    state_root(df.sparkSession)  # makes sure a checkpoint folder is set
-    counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_block_rows")).checkpoint(eager=True)
+    counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_block_rows"))
     offsets = running_offsets(counts, blocks, "_block_rows", "_block_offset")
     within = Window.partitionBy(*blocks).orderBy(*_cols(order_cols))
     numbered = df.join(offsets, blocks).withColumn(
@@ -67,6 +66,7 @@ def running_offsets(counts: DataFrame, order: Sequence[str], size_col: str,
     if counts.limit(SINGLE_PASS_BLOCKS + 1).count() <= SINGLE_PASS_BLOCKS:
         running = Window.orderBy(*order).rowsBetween(*before)
         return counts.select(*order, (F.sum(size_col).over(running) - F.col(size_col)).alias(offset_col))
+    state_root(counts.sparkSession)  # makes sure a checkpoint folder is set
     ordered = counts.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
     totals = ordered.groupBy("_part").agg(F.sum(size_col).alias("_part_rows"))
     by_part = Window.orderBy("_part").rowsBetween(*before)

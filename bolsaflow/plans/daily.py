@@ -194,34 +194,29 @@ def run_daily(spark: SparkSession, root: str, run_date: dt.date, pages: DataFram
 
 def bootstrap_history(spark: SparkSession, root: str, fund: DataFrame, quotes: DataFrame,
                       load: str = "backfill") -> None:
-    """Start a root from landed snapshot history: land the snapshots by day,
-    replay every day landed below ``root`` into silver (oldest day first) and
-    write the calendar.
+    """Start a root from landed snapshot history: replay every landed day into
+    the silver histories (oldest day first, ids ordered by day) and write the
+    calendar. ``fund`` and ``quotes`` are the landed snapshots themselves, so
+    they are read where they lie instead of being copied.
 
     Rows of different days never share a (ticker, day) key, so appending all
     days in one load, ids ordered by day, gives the same history as appending
     them one run at a time.
     """
     layers = Layers(root)
-    fund_days = fund.select(*names(BRONZE_FUNDAMENTALS)[:-1],
-                            day_column(fund, "_extracted_date").alias("_extracted_date"))
-    quote_days = quotes.select(*names(BRONZE_QUOTES)[:-1],
-                               day_column(quotes, "_extracted_date").alias("_extracted_date"))
-    storage.write_snapshot(fund_days, layers.bronze_fundamentus)
-    storage.write_snapshot(quote_days, layers.bronze_brapi)
-    landed_f = spark.read.parquet(layers.bronze_fundamentus)
-    landed_q = spark.read.parquet(layers.bronze_brapi)
-    storage.append_history(spark, layers.silver_fundamentus_resultado,
-                           silver.conform_fundamentals(landed_f), SILVER_FUNDAMENTALS, FEED_KEYS,
-                           load, silver.number_by_day)
-    storage.append_history(spark, layers.silver_brapi_quote_list, silver.conform_quotes(landed_q),
+    storage.append_history(spark, layers.silver_fundamentus_resultado, silver.conform_fundamentals(fund),
+                           SILVER_FUNDAMENTALS, FEED_KEYS, load, silver.number_by_day)
+    storage.append_history(spark, layers.silver_brapi_quote_list, silver.conform_quotes(quotes),
                            SILVER_QUOTES, FEED_KEYS, load, silver.number_by_day)
-    days = cal.run_days((landed_f, "_extracted_date"), (landed_q, "_extracted_date"))
-    first = days.agg(F.min("day")).first()[0]
-    if first is not None and storage.read_or_none(spark, layers.silver_tempo) is None:
+    days = cal.run_days((fund, "_extracted_date"), (quotes, "_extracted_date"))
+    stored = storage.read_or_none(spark, layers.silver_tempo)
+    if stored is None:
+        first = days.agg(F.min("day")).first()[0]
+        if first is None:
+            return
         cal.spine(spark, first).write.mode("overwrite").parquet(layers.silver_tempo)
         stored = spark.read.parquet(layers.silver_tempo)
-        cal.extension(stored, days).write.mode("append").parquet(layers.silver_tempo)
+    cal.extension(stored, days).write.mode("append").parquet(layers.silver_tempo)
 
 
 def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: DataFrame,
@@ -230,16 +225,25 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
     """Rebuild silver and gold from scratch from everything landed, oldest
     day first, as after losing the database.
 
-    The payload days are parsed and landed next to the snapshot history, the
-    whole history is replayed into silver in day order, and gold is rebuilt
-    once: gold is replaced whole on every run, so only the last rebuild counts.
+    The payload days are parsed and landed beside the snapshot history, the
+    whole history (snapshots and landed payload days together) is replayed
+    into silver in day order, and gold is rebuilt once: gold is replaced whole
+    on every run, so only the last rebuild counts.
     """
     layers = Layers(root)
     storage.write_snapshot(parse_screen_pages(pages), layers.bronze_fundamentus)
     storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi)
-    last = cal.run_days((pages, "snapshot_day"), (docs, "snapshot_day"),
-                        (fund, "_extracted_date"), (quotes, "_extracted_date")).agg(F.max("day")).first()[0]
-    bootstrap_history(spark, root, fund, quotes, load="replay")
+    landed_f = spark.read.parquet(layers.bronze_fundamentus)
+    landed_q = spark.read.parquet(layers.bronze_brapi)
+    all_fund = fund.select(*names(BRONZE_FUNDAMENTALS)[:-1],
+                           day_column(fund, "_extracted_date").alias("_extracted_date")).unionByName(
+        landed_f.select(*names(BRONZE_FUNDAMENTALS)))
+    all_quotes = quotes.select(*names(BRONZE_QUOTES)[:-1],
+                               day_column(quotes, "_extracted_date").alias("_extracted_date")).unionByName(
+        landed_q.select(*names(BRONZE_QUOTES)))
+    last = cal.run_days((all_fund, "_extracted_date"), (all_quotes, "_extracted_date")).agg(
+        F.max("day")).first()[0]
+    bootstrap_history(spark, root, all_fund, all_quotes, load="replay")
     stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
     stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
     users_s = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))

@@ -43,7 +43,10 @@ def medium(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return str(data_dir.parent / "odd") if (data_dir.parent / "odd").exists() else str(data_dir / "odd")
+    folder = data_dir / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables next to the scale folders")
+    return str(folder)
 
 
 @pytest.fixture()
