@@ -101,3 +101,36 @@ def test_bad_documents_fail(spark, body):
 
 def test_empty_stocks_array_gives_no_rows(spark):
     assert parse_quote_docs(docs_df(spark, ['{"stocks": []}'])).count() == 0
+
+
+def _all_tables(small):
+    rows = pq.read_table(f"{small}/screen_pages.parquet").to_pylist()
+    out = []
+    for p in rows:
+        t = brute.FirstTable()
+        t.feed(p["html"])
+        out.append((p["page_id"], t.rows))
+    return out
+
+
+def test_normalize_headers_matches_brute_force(spark, small):
+    from bolsaflow.plans import jobs
+    pages = Counter()
+    for _, rows in _all_tables(small):
+        for h in set(rows[0]):
+            pages[h] += 1
+    got = {r["raw_header"]: (r["bronze_name"], r["pages"]) for r in jobs.normalize_headers(spark, small).collect()}
+    assert got == {h: (brute.bronze_name(h), n) for h, n in pages.items()}
+
+
+def test_number_parse_audit_matches_brute_force(spark, small):
+    from bolsaflow.plans import jobs
+    cells = Counter()
+    for _, rows in _all_tables(small):
+        names = [brute.bronze_name(h) for h in rows[0]]
+        for r in rows[1:]:
+            for n, c in zip(names, r):
+                if n != "papel" and n not in brute.PERCENT and c != "":
+                    cells[c] += 1
+    got = {r["text"]: (r["value"], r["cells"]) for r in jobs.number_parse_audit(spark, small).collect()}
+    assert got == {t: (brute.br_number(t), n) for t, n in cells.items()}

@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from bolsaflow.functions.dates import day_column
 from bolsaflow.plans import calendar as cal
 from bolsaflow.plans import gold, silver
 from bolsaflow.plans.jobs import Landed
-from bolsaflow.schemas import SILVER_QUOTES, names
+from bolsaflow.schemas import SILVER_FUNDAMENTALS, SILVER_QUOTES
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
 from bolsaflow.sources.storage import read_history
@@ -37,16 +39,19 @@ def test_page_and_doc_streams_equal_batch_parse(spark, small, scratch):
         assert rows(payloads.current_payload_rows(spark, kind, base + "/out")) == rows(parse(table))
 
 
-def test_quote_history_stream_equals_backfill(spark, small, scratch):
+@pytest.mark.parametrize("feed", ["quotes", "fundamentals"])
+def test_feed_history_stream_equals_backfill(spark, small, scratch, feed):
     src = Landed(spark, small)
-    day = day_column(src.quotes, "_extracted_date")
-    days = sorted(r[0] for r in src.quotes.select(day.alias("d")).distinct().collect())
+    table = src.quotes if feed == "quotes" else src.fund
+    schema = SILVER_QUOTES if feed == "quotes" else SILVER_FUNDAMENTALS
+    day = day_column(table, "_extracted_date")
+    days = sorted(r[0] for r in table.select(day.alias("d")).distinct().collect())
     cut = days[len(days) // 2]
-    chunks = [src.quotes.where(day < F.lit(cut)), src.quotes.where(day >= F.lit(cut))]
+    chunks = [table.where(day < F.lit(cut)), table.where(day >= F.lit(cut))]
     drip(chunks, scratch + "/in",
-         lambda: history.stream_feed_history(spark, "quotes", scratch + "/in", scratch + "/h", scratch + "/ck"))
-    got = read_history(spark, scratch + "/h", SILVER_QUOTES)
-    want = silver.quotes_history(src.quotes)
+         lambda: history.stream_feed_history(spark, feed, scratch + "/in", scratch + "/h", scratch + "/ck"))
+    got = read_history(spark, scratch + "/h", schema)
+    want = silver.quotes_history(table) if feed == "quotes" else silver.fundamentals_history(table)
     assert rows(got, drop=("id",)) == rows(want, drop=("id",))
     ids = sorted(r["id"] for r in got.collect())
     assert ids == list(range(1, len(ids) + 1))
