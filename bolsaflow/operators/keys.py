@@ -77,3 +77,25 @@ def require_keys(df: DataFrame, name: str, primary: Sequence[str] = (),
     if found:
         shown = ", ".join(f"{check}({key}) x{rows}" for check, key, rows in found[:5])
         raise KeyViolationError(f"{name}: key violations: {shown}")
+
+
+def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
+    """Check the primary keys of several tables in one aggregation: every
+    table's key (as text, tagged with the table name) goes through a single
+    shuffle instead of one per table. Raises ``KeyViolationError``."""
+    parts = []
+    for name, (df, primary) in tables.items():
+        if not primary:
+            continue
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary])
+        parts.append(df.select(F.lit(name).alias("_table"), _key_text(primary).alias("key"),
+                               any_null.alias("_null")))
+    if not parts:
+        return
+    keys = reduce(DataFrame.unionByName, parts)
+    found = (keys.groupBy("_table", "key", "_null").agg(F.count(F.lit(1)).alias("rows"))
+             .where((F.col("rows") > 1) | F.col("_null")).limit(5).collect())
+    if found:
+        shown = ", ".join(f"{r['_table']}: {'id_null' if r['_null'] else 'id_repeated'}({r['key']}) x{r['rows']}"
+                          for r in found)
+        raise KeyViolationError(f"key violations: {shown}")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from bolsaflow.functions.dates import day_filter
 from bolsaflow.operators.ids import high_water_mark
-from bolsaflow.operators.keys import require_keys
+from bolsaflow.operators.keys import require_keys, require_primary_keys
 from bolsaflow.operators.relational import new_rows
 
 # Landed input tables, one Parquet file or folder each below an input folder.
@@ -82,8 +82,10 @@ def publish_tables(tables: Mapping[str, tuple[DataFrame, Sequence[str], Sequence
     """
     persisted = {name: df.persist() for name, (df, _, _) in tables.items()}
     try:
-        for name, (_, primary, unique) in tables.items():
-            require_keys(persisted[name], name, primary, unique)
+        require_primary_keys({name: (persisted[name], primary) for name, (_, primary, _) in tables.items()})
+        for name, (_, _, unique) in tables.items():
+            if unique:
+                require_keys(persisted[name], name, (), unique)
         for name, df in persisted.items():
             writer = df.write.mode("overwrite")
             if partition_by and name in partition_by:

@@ -126,3 +126,12 @@ def test_cast_to_schema_rounds_and_fails_on_bad_text(spark):
     bad = spark.sql("SELECT 'x1' AS id, 1.0D AS q, TIMESTAMP '2025-01-02 00:00:00 UTC' AS d")
     with pytest.raises(Exception, match="cannot read id"):
         cast_to_schema(bad, schema).collect()
+
+
+def test_primary_keys_of_several_tables_in_one_pass(spark):
+    from bolsaflow.operators.keys import KeyViolationError, require_primary_keys
+    good = spark.createDataFrame([(1,), (2,)], "id long")
+    require_primary_keys({"a": (good, ["id"]), "b": (good, ["id"])})
+    bad = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    with pytest.raises(KeyViolationError, match="b: id_"):
+        require_primary_keys({"a": (good, ["id"]), "b": (bad, ["id"])})
