@@ -50,8 +50,8 @@ def table_rows(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
         id_col, "snapshot_day",
         F.when(table == "", F.raise_error(message))
         .otherwise(F.regexp_extract_all(table, F.lit(ROW), 0)).alias("_rows"))
-    headed = with_rows.select(id_col, "snapshot_day", _cell_texts(F.col("_rows")[0]).alias("header"),
-                              "_rows")
+    headed = with_rows.select(
+        id_col, "snapshot_day", _cell_texts(F.try_element_at("_rows", F.lit(1))).alias("header"), "_rows")
     exploded = headed.select(
         id_col, "snapshot_day", "header",
         F.posexplode(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias("_p", "_row"))

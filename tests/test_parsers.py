@@ -134,3 +134,7 @@ def test_number_parse_audit_matches_brute_force(spark, small):
                     cells[c] += 1
     got = {r["text"]: (r["value"], r["cells"]) for r in jobs.number_parse_audit(spark, small).collect()}
     assert got == {t: (brute.br_number(t), n) for t, n in cells.items()}
+
+
+def test_table_without_rows_gives_no_rows(spark):
+    assert parse_screen_pages(pages_df(spark, ["<table></table>"])).count() == 0
