@@ -596,3 +596,9 @@ def sector_screen_hits(spark: SparkSession, folder: str) -> DataFrame:
     ind = gold.indicator_rows(silver.conform_fundamentals(src.fund), silver.conform_quotes(src.quotes),
                               quote_values=("sector",))
     return reports.sector_screen_hits(ind)
+
+
+def stale_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers whose screen price stayed unchanged for five or more consecutive runs."""
+    src = Landed(spark, folder)
+    return reports.stale_prices(src.fund, src.feed_calendar)

@@ -398,3 +398,28 @@ def sector_screen_hits(indicators: DataFrame, rules=DEFAULT_SCREEN_RULES) -> Dat
         F.countDistinct(F.when(hit, F.col("ticker"))).alias("hit_tickers")).select(
         "day", "sector", F.col("tickers").cast("long"), F.col("hits").cast("long"),
         F.col("hit_tickers").cast("long"))
+
+
+def stale_prices(fund: DataFrame, calendar: DataFrame, min_runs: int = 5) -> DataFrame:
+    """Runs of at least ``min_runs`` consecutive run days on which a ticker's
+    screen price did not change: ticker, cotacao, start_day, end_day, run_days.
+
+    A day counts when all of the ticker's rows that day carry the same non-NULL
+    price; consecutive means consecutive calendar ids, so skipped days do not
+    break a run. Each (ticker, price) group holds at most one row per run day.
+    """
+    f = fund.select(F.col("papel").alias("ticker"), day_column(fund, "_extracted_date").alias("day"),
+                    "cotacao")
+    per_day = f.groupBy("ticker", "day").agg(
+        F.min("cotacao").alias("lo"), F.max("cotacao").alias("hi"),
+        F.count("cotacao").alias("priced"), F.count(F.lit(1)).alias("n"))
+    steady = per_day.where((F.col("lo") == F.col("hi")) & (F.col("priced") == F.col("n"))).select(
+        "ticker", "day", F.col("lo").alias("cotacao"))
+    cal = F.broadcast(calendar.select(F.col("id").alias("tempo_id"), F.col("data").alias("day")))
+    keyed = steady.join(cal, "day")
+    order = Window.partitionBy("ticker", "cotacao").orderBy("tempo_id")
+    runs = keyed.withColumn("_grp", F.col("tempo_id") - F.row_number().over(order)).groupBy(
+        "ticker", "cotacao", "_grp").agg(
+        F.count(F.lit(1)).alias("run_days"), F.min("day").alias("start_day"), F.max("day").alias("end_day"))
+    return runs.where(F.col("run_days") >= min_runs).select(
+        "ticker", "cotacao", "start_day", "end_day", F.col("run_days").cast("long"))
