@@ -34,3 +34,18 @@ def test_trade_numbering_is_not_a_single_partition_window(spark, small):
 def test_screen_aggregates_combine_map_side(spark, small):
     text = plan(jobs.net_positions(spark, small))
     assert text.count("HashAggregate") >= 2
+
+
+def test_trade_fact_numbers_trades_once_and_broadcasts_small_sides(spark, small):
+    from bolsaflow.plans import gold
+    src = Landed(spark, small)
+    indicators = gold.fact_indicadores(src.indicators).checkpoint()
+    fact = gold.fact_negociacoes(gold.priced_trades(src.trades_silver, indicators, src.feed_calendar),
+                                 src.dim_tipo)
+    fact.collect()
+    text = plan(fact).split("== Initial Plan ==")[0]
+    numbering = [line for line in text.splitlines()
+                 if "Window [row_number()" in line and "usuario_id" in line]
+    assert len(numbering) == 1
+    assert text.count("BroadcastHashJoin") >= 2
+    assert "SortAggregate" not in text
