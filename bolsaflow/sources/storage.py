@@ -145,13 +145,17 @@ def append_history(spark: SparkSession, path: str, batch: DataFrame, schema: Str
     The rows are written as load ``load_key`` (replacing an earlier attempt of
     the same load). Returns the appended rows as written.
     """
-    stored = read_history(spark, path, schema, exclude_load=load_key)
-    # Only the batch's days can hold matching keys: a bounded list of run days
-    # that prunes the history's day partitions.
-    days = [r[0] for r in batch.select(day_col).distinct().collect()]
-    existing = stored.where(F.col(day_col).isin(days))
-    fresh = new_rows(batch, existing, keys)
-    start = high_water_mark(stored)
+    if read_or_none(spark, path) is None:
+        # Nothing stored yet: every batch row is new and ids start at 1.
+        fresh, start = batch, 0
+    else:
+        stored = read_history(spark, path, schema, exclude_load=load_key)
+        # Only the batch's days can hold matching keys: a bounded list of run
+        # days that prunes the history's day partitions.
+        days = [r[0] for r in batch.select(day_col).distinct().collect()]
+        existing = stored.where(F.col(day_col).isin(days))
+        fresh = new_rows(batch, existing, keys)
+        start = high_water_mark(stored)
     numbered = number(fresh, start).select(*[f.name for f in schema.fields])
     target = f"{path}/load={load_key}"
     numbered.write.mode("overwrite").partitionBy(day_col).parquet(target)
