@@ -135,3 +135,13 @@ def test_primary_keys_of_several_tables_in_one_pass(spark):
     bad = spark.createDataFrame([(1,), (1,), (None,)], "id long")
     with pytest.raises(KeyViolationError, match="b: id_"):
         require_primary_keys({"a": (good, ["id"]), "b": (bad, ["id"])})
+
+
+def test_load_digest_ignores_order_and_sees_changes(spark):
+    from bolsaflow.sources.storage import fingerprint
+    rows = [("A", 1.0), ("B", None), ("A", 1.0)]
+    a = spark.createDataFrame(rows, "t string, c double")
+    b = spark.createDataFrame(list(reversed(rows)), "t string, c double").repartition(3)
+    changed = spark.createDataFrame([("A", 1.01), ("B", None), ("A", 1.0)], "t string, c double")
+    assert fingerprint(a) == fingerprint(b)
+    assert fingerprint(a) != fingerprint(changed)
