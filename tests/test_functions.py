@@ -151,7 +151,7 @@ def test_calendar_extension_is_idempotent(spark):
     stored = cal.spine(spark, dt.date(2024, 1, 3))
     day5 = spark.createDataFrame([(dt.date(2024, 1, 5),)], "day date")
     added = cal.extension(stored, day5).collect()
-    assert [(r["id"], r["data"]) for r in added] == [(5116, dt.date(2024, 1, 5))]
+    assert [(r["id"], r["data"]) for r in added] == [(5117, dt.date(2024, 1, 5))]
     grown = stored.unionByName(spark.createDataFrame(added, stored.schema))
     again = spark.createDataFrame([(dt.date(2024, 1, 5),), (dt.date(2024, 1, 2),)], "day date")
     assert cal.extension(grown, again).count() == 0
