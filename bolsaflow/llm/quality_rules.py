@@ -137,7 +137,13 @@ def ablation(rows: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", policy: str = "v1") -> DataFrame:
-    """``docs`` without the documents that the policy rejects, all columns kept."""
+    """``docs`` without the documents that the policy rejects, all columns kept.
+
+    The row number is there for the optimizer, which moves no filter below such a column.
+    Moved down, the filter would repeat every step of the measurements inside the next one.
+    """
     names = docs.columns
     whole = docs.select(F.struct(*names).alias("row"), F.col(text_col).alias("text"))
-    return ledger(whole, "row", "text").where(~rejected(policy)).select("id.*")
+    judged = ledger(whole, "row", "text").select(
+        "id", (~rejected(policy)).alias("kept"), F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept AND number >= 0").select("id.*")
