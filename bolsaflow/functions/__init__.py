@@ -12,7 +12,6 @@ from bolsaflow.functions.text import (
     normalize_header,
     parse_number,
     parse_percent,
-    strip_tags,
 )
 from bolsaflow.functions.trades import (
     DEFAULT_SCREEN_RULES,
@@ -25,5 +24,5 @@ from bolsaflow.functions.trades import (
 __all__ = [
     "DEFAULT_SCREEN_RULES", "date_parts", "day_column", "fold_accents", "format_date",
     "normalize_header", "parse_number", "parse_percent", "passes_screen", "price_fallback",
-    "semester", "signed_quantity", "strip_tags", "trade_value", "utc_date",
+    "semester", "signed_quantity", "trade_value", "utc_date",
 ]

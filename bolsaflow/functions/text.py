@@ -1,13 +1,11 @@
 """Column expressions for the Brazilian number formats and the screen's headers.
 
 All of them are built-in Spark expressions, so they run inside whole-stage
-codegen; only HTML character references need Python (see ``decode_html``).
+codegen; only HTML pages need Python (see ``read_first_table``).
 """
 
 from __future__ import annotations
 
-import html
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +26,15 @@ def fail_unless_parsed(text: Column, parsed: Column, message: Column | str) -> C
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(msg)).otherwise(parsed)
 
 
+#: A decimal number with an optional exponent. Casts alone would also take '12d' and 'NaN'.
+NUMERAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def strict_double(text: Column) -> Column:
+    """The text as a double, or NULL unless it is a plain decimal number."""
+    return F.when(text.rlike(NUMERAL), text.try_cast("double"))
+
+
 def parse_percent(c: Column | str, label: Column | str | None = None) -> Column:
     """Percent text to a fraction: '12,50%' -> 0.125, '-1.117,89%' -> -11.1789.
 
@@ -36,7 +43,7 @@ def parse_percent(c: Column | str, label: Column | str | None = None) -> Column:
     text (including the empty string) fails the job.
     """
     text = _col(c)
-    parsed = F.translate(text, ",.%", ".").try_cast("double") / F.lit(100.0)
+    parsed = strict_double(F.translate(text, ",.%", ".")) / F.lit(100.0)
     where = label if label is not None else F.lit("percent")
     where = F.lit(where) if isinstance(where, str) else where
     message = F.concat(F.lit("unparsable percent text in "), where, F.lit(": '"),
@@ -50,7 +57,7 @@ def parse_number(c: Column | str) -> Column:
     An empty or NULL cell is NULL; text that does not read as a number fails.
     """
     text = F.nullif(_col(c), F.lit(""))
-    parsed = F.translate(text, ",.", ".").try_cast("double")
+    parsed = strict_double(F.translate(text, ",.", "."))
     message = F.concat(F.lit("unparsable number text: '"), F.coalesce(text, F.lit("")), F.lit("'"))
     return fail_unless_parsed(text, parsed, message)
 
@@ -70,27 +77,73 @@ def normalize_header(c: Column | str) -> Column:
     return F.regexp_replace(fold_accents(step), "_+", "_")
 
 
-def strip_tags(c: Column | str) -> Column:
-    """Markup text with every tag removed."""
-    return F.regexp_replace(_col(c), r"<[^>]*>", "")
-
-
-def _cell_decoder():
+def _table_reader():
     # Built inside a function so that executors receive the code itself and do
     # not need this package installed.
-    unescape = html.unescape
-
-    def decode(cells: pd.Series) -> pd.Series:
-        def one(arr):
-            if arr is None:
-                return None
-            return [None if t is None else unescape(t).strip() for t in arr]
-        return cells.map(one)
-
-    return F.pandas_udf(decode, ArrayType(StringType()))
-
-
-# Decode character references in each cell text and trim outer white space.
-# Arrow-batched; the only Python step of page parsing, since Spark has no
-# built-in for HTML references.
-decode_html = _cell_decoder()
+    from html.parser import HTMLParser
+
+    class FirstTable(HTMLParser):
+        """Rows of cell texts of a page's first table; closing tags may be left out.
+
+        The text of a table inside a cell belongs to that cell.
+        """
+
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.rows, self.depth, self.hidden, self.cell, self.done = None, 0, 0, None, False
+
+        def close_cell(self):
+            if self.cell is not None:
+                self.rows[-1].append("".join(self.cell).strip())
+                self.cell = None
+
+        def handle_starttag(self, tag, attrs):
+            if tag in ("script", "style"):
+                self.hidden += 1
+            elif self.done or self.hidden:
+                return
+            elif tag == "table":
+                self.depth += 1
+                self.rows = self.rows or []
+            elif self.depth == 1 and tag == "tr":
+                self.close_cell()
+                self.rows.append([])
+            elif self.depth == 1 and tag in ("td", "th"):
+                self.close_cell()
+                if not self.rows:
+                    self.rows.append([])
+                self.cell = []
+
+        def handle_endtag(self, tag):
+            if tag in ("script", "style"):
+                self.hidden = max(0, self.hidden - 1)
+            elif self.done or self.hidden or not self.depth:
+                return
+            elif tag == "table":
+                self.depth -= 1
+                if not self.depth:
+                    self.close_cell()
+                    self.done = True
+            elif self.depth == 1 and tag in ("td", "th", "tr"):
+                self.close_cell()
+
+        def handle_data(self, data):
+            if self.cell is not None and not self.hidden:
+                self.cell.append(data)
+
+    def read(pages: pd.Series) -> pd.Series:
+        def one(page):
+            parser = FirstTable()
+            parser.feed(page or "")
+            parser.close()
+            if parser.rows is not None:
+                parser.close_cell()
+            return parser.rows
+        return pages.map(one)
+
+    return F.pandas_udf(read, ArrayType(ArrayType(StringType())))
+
+
+# Rows and cells of the first table of each HTML page, or NULL without a table.
+# Arrow-batched; Spark has no built-in for markup.
+read_first_table = _table_reader()

@@ -27,8 +27,6 @@ from bolsaflow.session import state_root
 
 # Upper bound of rows per block in ``number_in_blocks``.
 BLOCK_ROWS = 1 << 16
-# Largest block table whose running sum is taken in one ordered pass.
-SINGLE_PASS_BLOCKS = 1_000_000
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -58,14 +56,10 @@ def running_offsets(counts: DataFrame, order: Sequence[str], size_col: str,
     """``order`` columns and ``offset_col``: the sum of ``size_col`` over all
     earlier rows of ``counts`` in ``order``.
 
-    A table of up to ``SINGLE_PASS_BLOCKS`` rows is summed in one ordered pass;
-    a larger one is range-partitioned, summed per partition, and the partition
-    totals (one row per partition) give each partition its start.
+    The table is range-partitioned and summed per partition; the partition totals,
+    one row per partition, give each partition its start.
     """
     before = Window.unboundedPreceding, Window.currentRow
-    if counts.limit(SINGLE_PASS_BLOCKS + 1).count() <= SINGLE_PASS_BLOCKS:
-        running = Window.orderBy(*order).rowsBetween(*before)
-        return counts.select(*order, (F.sum(size_col).over(running) - F.col(size_col)).alias(offset_col))
     state_root(counts.sparkSession)  # makes sure a checkpoint folder is set
     ordered = counts.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
     totals = ordered.groupBy("_part").agg(F.sum(size_col).alias("_part_rows"))

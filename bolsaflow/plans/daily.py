@@ -98,8 +98,8 @@ def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFram
     """Parse and land the day's payloads and sheets (bronze)."""
     day_pages = pages.where(F.col("snapshot_day") == F.lit(run_date))
     day_docs = docs.where(F.col("snapshot_day") == F.lit(run_date))
-    storage.write_snapshot(parse_screen_pages(day_pages), layers.bronze_fundamentus)
-    storage.write_snapshot(parse_quote_docs(day_docs), layers.bronze_brapi)
+    storage.write_snapshot(parse_screen_pages(day_pages), layers.bronze_fundamentus, landed=day_pages)
+    storage.write_snapshot(parse_quote_docs(day_docs), layers.bronze_brapi, landed=day_docs)
     stamped_users = stamp(users, run_date)
     stamped_users.write.mode("overwrite").parquet(layers.bronze_sheet_users)
     previous = previous_trades_run(spark, layers, run_date)
@@ -231,8 +231,8 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
     on every run, so only the last rebuild counts.
     """
     layers = Layers(root)
-    storage.write_snapshot(parse_screen_pages(pages), layers.bronze_fundamentus)
-    storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi)
+    storage.write_snapshot(parse_screen_pages(pages), layers.bronze_fundamentus, landed=pages)
+    storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi, landed=docs)
     landed_f = spark.read.parquet(layers.bronze_fundamentus)
     landed_q = spark.read.parquet(layers.bronze_brapi)
     all_fund = fund.select(*names(BRONZE_FUNDAMENTALS)[:-1],

@@ -495,14 +495,16 @@ def export_gold(spark: SparkSession, folder: str) -> DataFrame:
 def extract_screen_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the landed screen pages and land the rows by run day."""
     path = job_folder(spark, "extract_screen_pages") + "/bronze/fundamentus"
-    storage.write_snapshot(parse_screen_pages(Landed(spark, folder).pages), path)
+    pages = Landed(spark, folder).pages
+    storage.write_snapshot(parse_screen_pages(pages), path, landed=pages)
     return spark.read.parquet(path).select(*names(BRONZE_FUNDAMENTALS))
 
 
 def extract_quote_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed quote documents and land the rows by run day."""
     path = job_folder(spark, "extract_quote_docs") + "/bronze/brapi"
-    storage.write_snapshot(parse_quote_docs(Landed(spark, folder).docs), path)
+    docs = Landed(spark, folder).docs
+    storage.write_snapshot(parse_quote_docs(docs), path, landed=docs)
     return spark.read.parquet(path).select(*names(BRONZE_QUOTES))
 
 

@@ -1,25 +1,19 @@
 """Parse landed HTML result pages of the fundamentals screen on the executors.
 
-Each page's first table is cut out with regular expressions (after removing
-scripts, styles and comments, whose text is not markup), split into rows and
-cells, and the cells are mapped to columns by their normalized header. Only
-the decoding of character references runs in Python, Arrow-batched.
+The rows and cells of each page's first table are read by an Arrow-batched HTML
+parser that accepts left-out closing tags, and the cells are mapped to columns
+by their normalized header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsaflow.functions.text import decode_html, normalize_header, parse_number, strip_tags
+from bolsaflow.functions.text import normalize_header, parse_number, read_first_table
 from bolsaflow.operators.relational import broadcast_if_small, latest_per_key
 from bolsaflow.schemas import BRONZE_FUNDAMENTALS, PERCENT_COLUMNS
 
-HIDDEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
-TABLE = r"(?is)<table\b.*?</table\s*>"
-ROW = r"(?is)<tr\b.*?</tr\s*>"
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
-
 # Normalized headers whose cells are text rather than Brazilian numbers.
 TEXT_COLUMNS = ("papel",) + PERCENT_COLUMNS
 
@@ -34,37 +28,25 @@ def latest_fetches(payloads: DataFrame, id_col: str) -> DataFrame:
     return payloads.join(keep, id_col, "left_semi")
 
 
-def _cell_texts(row_html: Column) -> Column:
-    cells = F.regexp_extract_all(row_html, F.lit(CELL), 1)
-    return decode_html(F.transform(cells, strip_tags))
-
-
 def table_rows(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """One row per table row below the header: ``id_col``, snapshot_day,
-    header (decoded header texts), pos (1-based row number) and cells
-    (decoded, trimmed cell texts). A page without a table fails the job."""
-    body = F.regexp_replace(F.col("html"), HIDDEN, "")
-    table = F.regexp_extract(body, TABLE, 0)
+    header (header texts), pos (1-based row number) and cells (trimmed cell
+    texts). A page without a table fails the job."""
     message = F.concat(F.lit("page without a table: "), F.col(id_col).cast("string"))
-    with_rows = pages.select(
-        id_col, "snapshot_day",
-        F.when(table == "", F.raise_error(message))
-        .otherwise(F.regexp_extract_all(table, F.lit(ROW), 0)).alias("_rows"))
-    headed = with_rows.select(
-        id_col, "snapshot_day", _cell_texts(F.try_element_at("_rows", F.lit(1))).alias("header"), "_rows")
+    read = pages.select(id_col, "snapshot_day", read_first_table("html").alias("_rows"))
+    headed = read.select(
+        id_col, "snapshot_day", F.try_element_at("_rows", F.lit(1)).alias("header"),
+        F.when(F.col("_rows").isNull(), F.raise_error(message)).otherwise(F.col("_rows")).alias("_rows"))
     exploded = headed.select(
         id_col, "snapshot_day", "header",
-        F.posexplode(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias("_p", "_row"))
-    return exploded.select(id_col, "snapshot_day", "header", (F.col("_p") + 1).alias("pos"),
-                           _cell_texts(F.col("_row")).alias("cells"))
+        F.posexplode(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias("_p", "cells"))
+    return exploded.select(id_col, "snapshot_day", "header", (F.col("_p") + 1).alias("pos"), "cells")
 
 
 def header_cells(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """``id_col`` and raw_header: one row per header cell of each page's first table."""
-    body = F.regexp_replace(F.col("html"), HIDDEN, "")
-    table = F.regexp_extract(body, TABLE, 0)
-    first_row = F.regexp_extract(table, ROW, 0)
-    return pages.select(id_col, F.explode(_cell_texts(first_row)).alias("raw_header"))
+    header = F.try_element_at(read_first_table("html"), F.lit(1))
+    return pages.select(id_col, F.explode(header).alias("raw_header"))
 
 
 def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
+from bolsaflow.functions.text import fail_unless_parsed
 from bolsaflow.sources.html_pages import latest_fetches
 
 # The nine keys taken from each stock object; volume is read as its JSON text
@@ -17,7 +18,8 @@ STOCK = StructType([
     StructField("logo", StringType()), StructField("sector", StringType()),
     StructField("type", StringType()),
 ])
-DOCUMENT = StructType([StructField("stocks", ArrayType(STOCK))])
+# Bodies are read as the only element of an array, so that text after the JSON fails.
+DOCUMENT = ArrayType(StructType([StructField("stocks", ArrayType(STOCK))]))
 
 
 def parse_quote_docs(docs: DataFrame, latest_only: bool = True, keep_id: bool = False) -> DataFrame:
@@ -25,22 +27,26 @@ def parse_quote_docs(docs: DataFrame, latest_only: bool = True, keep_id: bool =
 
     A missing key or JSON null gives NULL, other keys are ignored, strings are
     kept exactly as decoded. A body that is not JSON or lacks the array fails
-    the job; an empty array gives no rows. ``keep_id`` adds the doc_id of each
+    the job, as does a volume that is not a whole number; an empty array gives no rows. ``keep_id`` adds the doc_id of each
     row's document as the first column.
     """
     if latest_only:
         docs = latest_fetches(docs, "doc_id")
     parsed = docs.select(
         "doc_id", "snapshot_day",
-        F.from_json("body", DOCUMENT, {"mode": "FAILFAST"}).alias("_doc"))
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), DOCUMENT, {"mode": "FAILFAST"}).alias("_docs"))
+    parsed = parsed.withColumn("_doc", F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))))
     message = F.concat(F.lit("quote document without a stocks array: "), F.col("doc_id").cast("string"))
     stocks = parsed.select(
         "doc_id", "snapshot_day",
         F.when(F.col("_doc.stocks").isNull(), F.raise_error(message))
         .otherwise(F.col("_doc.stocks")).alias("_stocks"))
     flat = stocks.select("doc_id", "snapshot_day", F.inline("_stocks"))
+    volume = F.col("volume").try_cast("decimal(38,6)")
+    whole = F.when(volume == F.floor(volume), volume.cast("long"))
     return flat.select(
         *(["doc_id"] if keep_id else []), "stock", "name", "close", "change",
-        F.col("volume").try_cast("decimal(38,6)").cast("long").alias("volume"),
+        fail_unless_parsed(F.col("volume"), whole, F.concat(
+            F.lit("volume is not a whole number: '"), F.col("volume"), F.lit("'"))).alias("volume"),
         "market_cap", "logo", "sector", "type",
         F.col("snapshot_day").cast("date").alias("_extracted_date"))

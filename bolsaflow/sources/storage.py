@@ -4,8 +4,8 @@
   (dynamic partition overwrite).
 * Whole tables are published only after their keys are checked.
 * History tables grow by loads: each append writes one ``load=<key>`` folder in
-  overwrite mode, and ignores its own earlier output when deciding what is
-  new, so a load that is retried after a failure is neither lost nor doubled.
+  overwrite mode. A finished load is never written again and an unfinished one is
+  ignored when deciding what is new, so a retry neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -50,14 +50,25 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshots
 
-def write_snapshot(df: DataFrame, path: str, day_col: str = "_extracted_date") -> None:
+def write_snapshot(df: DataFrame, path: str, day_col: str = "_extracted_date",
+                   landed: DataFrame | None = None) -> None:
     """Land snapshot rows partitioned by day; only the days present are replaced.
 
+    ``landed`` has the ``snapshot_day`` of every payload that was fetched. A day
+    whose payloads gave no rows is replaced by an empty one, so an empty fetch
+    also takes the place of what was landed before.
+
     The rebalance hint lets adaptive execution spread the rows over tasks by
     day, splitting a large day and merging small ones, so files stay sized.
     """
     (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
+    if landed is None:
+        return
+    days = landed.select(F.col("snapshot_day").cast("date").alias(day_col)).distinct()
+    for (day,) in days.join(df.select(day_col).distinct(), day_col, "left_anti").collect():
+        empty(df.sparkSession, df.drop(day_col).schema).write.mode("overwrite").parquet(
+            f"{path}/{day_col}={day.isoformat()}")
 
 
 def read_snapshot_day(source: DataFrame, day: dt.date, day_col: str = "_extracted_date") -> DataFrame:
@@ -123,6 +134,12 @@ def fingerprint(df: DataFrame) -> str:
     return f"{agg['n']}-{int(agg['h'] or 0) % (1 << 64):016x}"
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended; Spark marks its folder then."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def read_history(spark: SparkSession, path: str, schema: StructType,
                  exclude_load: str | None = None) -> DataFrame:
     """All loads of a history table, in ``schema`` column order."""
@@ -142,9 +159,13 @@ def append_history(spark: SparkSession, path: str, batch: DataFrame, schema: Str
 
     Insert-if-absent: stored rows never change and a NULL key never matches.
     Ids continue from the stored maximum through ``number(frame, start)``.
-    The rows are written as load ``load_key`` (replacing an earlier attempt of
-    the same load). Returns the appended rows as written.
+    The rows are written as load ``load_key``. A load that has ended before is left
+    as it is, so a rerun keeps every stored id; one that stopped half-way is written
+    anew. Returns the appended rows as written.
     """
+    target = f"{path}/load={load_key}"
+    if is_finished(spark, target):
+        return _read_load(spark, target, schema)
     if read_or_none(spark, path) is None:
         # Nothing stored yet: every batch row is new and ids start at 1.
         fresh, start = batch, 0
@@ -157,8 +178,11 @@ def append_history(spark: SparkSession, path: str, batch: DataFrame, schema: Str
         fresh = new_rows(batch, existing, keys)
         start = high_water_mark(stored)
     numbered = number(fresh, start).select(*[f.name for f in schema.fields])
-    target = f"{path}/load={load_key}"
     numbered.write.mode("overwrite").partitionBy(day_col).parquet(target)
+    return _read_load(spark, target, schema)
+
+
+def _read_load(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     # The schema is given because a load that added no rows wrote no files.
     written = spark.read.schema(schema).parquet(target)
     return written.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

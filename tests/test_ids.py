@@ -75,10 +75,9 @@ def test_conform_trades_fails_on_non_numeric_user(spark):
         conform_trades(df).collect()
 
 
-def test_running_offsets_distributed_path_matches(spark, monkeypatch):
+def test_running_offsets_match_a_running_sum(spark):
     from bolsaflow.operators import ids
     counts = spark.createDataFrame([(f"u{i:03d}", i % 5 + 1) for i in range(200)], "k string, n long")
     single = {r["k"]: r["o"] for r in ids.running_offsets(counts, ["k"], "n", "o").collect()}
-    monkeypatch.setattr(ids, "SINGLE_PASS_BLOCKS", 10)
     spread = {r["k"]: r["o"] for r in ids.running_offsets(counts.repartition(7), ["k"], "n", "o").collect()}
     assert single == spread and single["u000"] == 0 and single["u001"] == 1

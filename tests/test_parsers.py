@@ -138,3 +138,31 @@ def test_number_parse_audit_matches_brute_force(spark, small):
 
 def test_table_without_rows_gives_no_rows(spark):
     assert parse_screen_pages(pages_df(spark, ["<table></table>"])).count() == 0
+
+
+@pytest.mark.parametrize("rows", [
+    "<tr><td>A<td>1,00<td>1%<td>2%<td>3<tr><td>B<td>2,00<td>1%<td>2%<td>3",
+    "<tr><td>A<td>1,00<td>1%<td>2%<td>3</tr><tr><td>B<td>2,00<td>1%<td>2%<td>3</tr>",
+    "<tr><td><table><tr><td>A</td></tr></table></td><td>1,00</td><td>1%</td><td>2%</td><td>3</td></tr>"
+    "<tr><td>B</td><td>2,00</td><td>1%</td><td>2%</td><td>3</td></tr>",
+    "<tr><td><a title='x > y'>A</a></td><td>1,00</td><td>1%</td><td>2%</td><td>3</td></tr>"
+    "<tr><td>B</td><td>2,00</td><td>1%</td><td>2%</td><td>3</td></tr>"])
+def test_loose_markup_keeps_every_row(spark, rows):
+    found = parse_screen_pages(pages_df(spark, ["<table>" + HEAD + rows + "</table><table><tr><td>C</table>"])).collect()
+    assert sorted((r["papel"], r["cotacao"], r["mrg_liq"]) for r in found) == [("A", 1.0, "2%"), ("B", 2.0, "2%")]
+
+
+@pytest.mark.parametrize("body", ['{"stocks": []} junk', '{"stocks": []}, {"stocks": []}',
+                                  '{"stocks": [{"volume": "abc"}]}', '{"stocks": [{"volume": 12.7}]}'])
+def test_text_after_documents_and_bad_volumes_fail(spark, body):
+    with pytest.raises(Exception):
+        parse_quote_docs(docs_df(spark, [body])).collect()
+
+
+@pytest.mark.parametrize("text", ["12d%", "NaN", "1 2%", "0x1%"])
+def test_texts_that_only_casts_accept_fail(spark, text):
+    from bolsaflow.functions.text import parse_number, parse_percent
+    frame = spark.createDataFrame([(text,)], "t string")
+    for parse in (parse_number, parse_percent):
+        with pytest.raises(Exception, match="unparsable"):
+            frame.select(parse("t")).collect()
