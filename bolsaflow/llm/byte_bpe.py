@@ -254,6 +254,17 @@ class Encoder:
             yield ids[a:b], np.cumsum(self._sizes[ids[a:b]], dtype=np.int64).astype(np.int32)
 
 
+@functools.cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder per Python worker, so that its pieces serve all tasks of the worker."""
+    return Encoder(path)
+
+
+@functools.cache
+def read_tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the array columns ``token_ids`` and ``token_ends`` in place of the text."""
     others = [name for name in docs.columns if name != text_col]
@@ -262,7 +273,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFram
               .add("token_ends", ArrayType(IntegerType())))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks_path)
+        encoder = encoder_of(ranks_path)
         for batch in batches:
             found = list(encoder.encode(batch.column("text").to_pylist()))
             starts = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
@@ -277,7 +288,7 @@ def decode(ids: Column, ends: Column, ranks_path: str) -> Column:
     """The bytes of the tokens; fails if they do not end where the encoder said they do."""
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        tokens = read_tokens(ranks_path)
         texts = [b"".join(map(tokens.__getitem__, row.tolist())) for row in ids]
         if any(len(text) != (stops[-1] if len(stops) else 0) for text, stops in zip(texts, ends)):
             raise ValueError("token ids and token ends belong to different texts")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from bolsaflow.llm.pieces import PieceEncoder
+from bolsaflow.llm.pieces import encoder_of
 
 #: Tokens packed together; a longer document is a group of its own.
 GROUP_TOKENS = 4_000_000
@@ -114,7 +114,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048
     names = schema.names
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         first = TaskContext.get().partitionId() * TASK_SPAN
         ids: list[pa.Array] = []
         tokens: list[np.ndarray] = []

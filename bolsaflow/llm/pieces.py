@@ -8,6 +8,7 @@ each distinct piece once, and whole texts are put together by array lookups.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -114,3 +115,9 @@ class PieceEncoder:
             ids = self._ids[places]
             texts_end = ends[np.cumsum(counts) - 1]
             yield from np.split(ids, texts_end[:-1])
+
+
+@functools.cache
+def encoder_of(path: str) -> PieceEncoder:
+    """One encoder per Python worker, so that its pieces serve all tasks of the worker."""
+    return PieceEncoder(path)

@@ -15,14 +15,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bolsaflow.llm.pieces import PieceEncoder
+from bolsaflow.llm.pieces import encoder_of
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """How many tokens the byte-level tokenizer file gives for a text."""
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         for texts in batches:
             yield pd.Series(encoder.counts(texts.fillna("").tolist()))
     return counted(text)
