@@ -48,6 +48,9 @@ EDGES = ".,;:!?\"'()[]{}<>#*$%&|-_=+~`/\\"
 #: from; below it nothing in the text tells why it was labelled.
 ORDINARY = 0.95
 
+#: Training steps of a turn at least; small samples are passed over several times.
+STEPS = 50
+
 #: Windows, or words, that one numpy step handles at most.
 STEP_WINDOWS = 8_192
 STEP_WORDS = 400_000
@@ -278,7 +281,9 @@ def fit(texts: Sequence[str], toxic: np.ndarray, turns: int = 8, batch: int = 20
         drawn = order[np.flatnonzero(np.r_[owner[order][1:] != owner[order][:-1], True])]
         toxic_best, other_best = highest[toxic[owner[highest]] == 1], highest[toxic[owner[highest]] == 0]
         stand_out = scores[toxic_best] > np.quantile(scores[other_best], ORDINARY)
-        chosen = rng.permutation(np.r_[toxic_best[stand_out], other_best, drawn[toxic[owner[drawn]] == 0]])
+        chosen = np.r_[toxic_best[stand_out], other_best, drawn[toxic[owner[drawn]] == 0]]
+        passes = -(-STEPS * batch // max(len(chosen), 1))
+        chosen = np.concatenate([rng.permutation(chosen) for _ in range(passes)])
         for at in range(0, len(chosen), batch):
             part = windows[:, chosen[at:at + batch]]
             used, inverse = np.unique(part, return_inverse=True)
