@@ -2,13 +2,16 @@
 
 A byte-level tokenizer with the usual split pattern always starts a new token at a space
 that a visible character follows. Cutting a text there gives pieces that encode alone as
-they do in place, and most pieces of a corpus repeat. The tokenizer library therefore sees
-each distinct piece once, and whole texts are put together by array lookups.
+they do in place, and most pieces of a corpus repeat. Each distinct piece is therefore encoded
+once, and whole texts are put together by array lookups. Where the ids of a vocabulary follow
+its merges, its ranks give the same tokens faster, and only pieces with rarer scripts, first
+pieces and those with special tokens go to the tokenizer library itself.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -25,6 +28,36 @@ REMEMBERED = 400_000
 STEP_CHARS = 4_000_000
 
 
+#: The usual split pattern of byte-level tokenizers.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Below this character, letters and numbers are the same in all versions of Unicode in use.
+SETTLED = "\u0500"
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in a byte-level vocabulary: visible Latin-1 characters
+    for themselves, and the characters from 256 on for the other bytes, in order."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+def rank_encoding(spec: dict):
+    """The same vocabulary for the faster ``tiktoken``, or None if ids don't follow the merges."""
+    import tiktoken
+
+    letters, vocabulary = byte_letters(), spec["model"]["vocab"]
+    pairs = (merge if isinstance(merge, list) else merge.split(" ") for merge in spec["model"]["merges"])
+    merged = [vocabulary["".join(pair)] for pair in pairs]
+    special = {token["content"] for token in spec["added_tokens"]}
+    if merged != sorted(set(merged)):
+        return None
+    ranks = {bytes(letters[letter] for letter in token): rank for token, rank in vocabulary.items()
+             if token not in special}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ranks
+
+
 class _Codes(dict):
     """Numbers new keys in the order in which they come."""
 
@@ -49,6 +82,11 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token["content"] for token in spec["added_tokens"]]
+        self._ranks = rank_encoding(spec)
+        if self._ranks:
+            self._sizes = np.zeros(max(self._ranks[1].values()) + 1, np.int64)
+            for token, rank in self._ranks[1].items():
+                self._sizes[rank] = len(token)
         self._forget()
 
     def _forget(self) -> None:
@@ -70,12 +108,25 @@ class PieceEncoder:
         new = list(self._codes)[known:]
         if not new:
             return
-        found = self._tokenizer.encode_batch_fast(
-            [piece[0] if isinstance(piece, tuple) else " " + piece for piece in new],
-            add_special_tokens=False)
-        ids = [encoding.ids for encoding in found]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for row in ids for i in row), np.uint32, int(sizes.sum()))
+        quick = [self._ranks is not None and isinstance(piece, str) and max(piece) < SETTLED for piece in new]
+        sizes = np.zeros(len(new), np.int64)
+        slow = [i for i, is_quick in enumerate(quick) if not is_quick]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(
+            [new[i][0] if isinstance(new[i], tuple) else " " + new[i] for i in slow], add_special_tokens=False)]
+        sizes[slow] = [len(row) for row in ids]
+        together = np.array([], np.uint32)
+        if len(slow) < len(new):
+            chosen = np.array(quick)
+            texts = [" " + piece for piece in itertools.compress(new, quick)]
+            together = np.array(self._ranks[0].encode_ordinary("".join(texts)), np.uint32)
+            # Tokens never reach over a piece, so the bytes of both tell whose tokens they are.
+            ends = np.cumsum([len(text.encode("utf-8")) for text in texts])
+            stops = np.searchsorted(np.cumsum(self._sizes[together]), ends) + 1
+            sizes[chosen] = np.diff(stops, prepend=0)
+        flat = np.empty(int(sizes.sum()), np.uint32)
+        is_together = np.repeat(np.array(quick), sizes)
+        flat[is_together] = together
+        flat[~is_together] = np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
         self._ids = np.concatenate([self._ids, flat])
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
 
