@@ -62,6 +62,11 @@ def parse_number(c: Column | str) -> Column:
     return fail_unless_parsed(text, parsed, message)
 
 
+def strip(c: Column | str) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def fold_accents(c: Column | str) -> Column:
     """Lower-case letters with accents folded to plain ones, in both Unicode forms."""
     return F.regexp_replace(F.translate(_col(c), ACCENTED, PLAIN), r"\p{M}", "")

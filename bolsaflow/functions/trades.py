@@ -26,8 +26,9 @@ _OPS = {
 }
 
 
-def passes_screen(rules=DEFAULT_SCREEN_RULES, columns: Mapping[str, Column] | None = None) -> Column:
-    """True when every rule holds, in double precision; a NULL fails its rule.
+def screen_rules_hold(rules=DEFAULT_SCREEN_RULES, columns: Mapping[str, Column] | None = None) -> Column:
+    """The rules as a plain conjunction, which a scan of stored indicators can use to skip
+    rows; NULL where a NULL keeps a rule from being decided.
 
     A negative p_vp passes ``p_vp < 1``; a ROIC of exactly 0.1 fails ``> 0.1``.
     ``columns`` can map a rule's column name to another expression.
@@ -36,7 +37,12 @@ def passes_screen(rules=DEFAULT_SCREEN_RULES, columns: Mapping[str, Column] | No
     for name, op, value in rules:
         col = columns[name] if columns and name in columns else F.col(name)
         cond = cond & _OPS[op](col.cast("double"), F.lit(float(value)))
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def passes_screen(rules=DEFAULT_SCREEN_RULES, columns: Mapping[str, Column] | None = None) -> Column:
+    """True when every rule holds, in double precision; a NULL fails its rule."""
+    return F.coalesce(screen_rules_hold(rules, columns), F.lit(False))
 
 
 def price_fallback(price: Column | str, close: Column | str) -> Column:

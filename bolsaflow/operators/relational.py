@@ -15,9 +15,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count shows at most ``max_rows``
+    """``df`` marked for broadcast when a count shows at most ``max_rows``
     rows; otherwise unchanged, so the join falls back to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -38,7 +38,7 @@ NULL_KEY_SPREAD = 4096
 
 def lookup_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str],
                   label: str, left_keys: Sequence[str] | None = None,
-                  matched: str | None = None) -> DataFrame:
+                  matched: str | None = None, equal_rows_are_one: bool = False) -> DataFrame:
     """Left join adding ``values`` from the one ``right`` row with equal keys.
 
     NULL keys never match. A left row whose key matches two or more right rows
@@ -47,12 +47,18 @@ def lookup_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], values
     row per key each column's max is that row's value) before the join.
     Left rows with a NULL key get a salt in the join key, so they spread over
     many partitions instead of piling up in one.
+    With ``equal_rows_are_one``, right rows that agree in all ``values`` (NULL equal to
+    NULL) count as one row, and only rows that disagree fail.
     ``matched`` names an optional boolean column telling whether a row matched.
     """
     lkeys = list(left_keys or keys)
     rkeys = list(keys)
+    matches = F.count(F.lit(1))
+    if equal_rows_are_one:
+        agree = [(F.count(v) == 0) | ((F.count(v) == F.count(F.lit(1))) & (F.min(v) == F.max(v))) for v in values]
+        matches = F.when(reduce(lambda a, b: a & b, agree), F.lit(1)).otherwise(matches)
     agg = (right.where(all_present(rkeys)).groupBy(*rkeys)
-           .agg(F.count(F.lit(1)).alias("_matches"), *[F.max(v).alias(f"_v{i}") for i, v in enumerate(values)]))
+           .agg(matches.alias("_matches"), *[F.max(v).alias(f"_v{i}") for i, v in enumerate(values)]))
     agg = agg.select(*[F.col(r).alias(f"_k{i}") for i, r in enumerate(rkeys)], "_matches",
                      *[f"_v{i}" for i in range(len(values))], F.lit(0).alias("_rsalt"))
     salt = F.when(all_present(lkeys), F.lit(0)).otherwise(

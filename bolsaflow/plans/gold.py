@@ -18,6 +18,7 @@ from bolsaflow.functions.trades import (
     DEFAULT_SCREEN_RULES,
     passes_screen,
     price_fallback,
+    screen_rules_hold,
     signed_quantity,
     trade_value,
 )
@@ -79,7 +80,7 @@ def fact_oportunidades(indicators: DataFrame, rules=DEFAULT_SCREEN_RULES) -> Dat
     (ticker and six indicators, NULL equal to NULL). id, tempo_id and acao_id
     come together from the group's passing row with the smallest id."""
     group = ["ticker", *INDICATORS[:6]]
-    hits = value_screen(indicators, rules)
+    hits = indicators.where(screen_rules_hold(rules))
     picked = one_per_group(hits, group, ["id", "tempo_id", "acao_id"])
     return picked.select(*names(FACT_OPORTUNIDADES))
 
@@ -107,14 +108,14 @@ def priced_trades(trades: DataFrame, indicators: DataFrame, calendar: DataFrame)
     the value. The original quantity stays as ``quantidade_original`` and
     ``_priced`` tells whether an indicator row was found.
 
-    Trades with no date key or ticker skip the join; a trade matching two
-    indicator rows fails the job.
+    Trades with no date key or ticker skip the join. Repeated indicator rows that agree
+    count as one; a trade matching rows that disagree fails the job.
     """
     keyed = calendar_lookup(trades, calendar, "data_movimentacao")
     carried = (["acao_id"] if "acao_id" in indicators.columns else []) + list(INDICATORS)
     ind = indicators.select("ticker", "tempo_id", *carried)
     priced = lookup_unique(keyed, ind, ["ticker", "tempo_id"], carried,
-                           "fact_negociacoes: indicator lookup", matched="_priced")
+                           "fact_negociacoes: indicator lookup", matched="_priced", equal_rows_are_one=True)
     return priced.select(
         *[c for c in priced.columns if c != "quantidade"],
         F.col("quantidade").alias("quantidade_original"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bolsaflow.functions.dates import day_column, day_filter
 from bolsaflow.plans import calendar as cal
-from bolsaflow.plans import gold, reports, silver
+from bolsaflow.plans import gold, portfolios, reports, silver, stocks
 from bolsaflow.schemas import (
     BRONZE_FUNDAMENTALS,
     BRONZE_QUOTES,
@@ -197,6 +197,17 @@ def ticker_indicator_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ticker_history(src.indicator_values, ticker)
 
 
+def screen_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices grew in the 20 run days after each day, for screened and for all stocks."""
+    src = Landed(spark, folder)
+    return stocks.screen_backtest(src.indicator_values, src.fund)
+
+
+def stock_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's name, logo, sector and type with the days they were valid."""
+    return stocks.stock_versions(Landed(spark, folder).quotes)
+
+
 def approx_indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per run day, approximate quartiles of the main screen indicators."""
     return reports.approx_indicator_quantiles(Landed(spark, folder).fund)
@@ -331,6 +342,28 @@ def users_without_trades(spark: SparkSession, folder: str) -> DataFrame:
     return reports.users_without_trades(src.users, src.trades)
 
 
+def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the trade sheets: usable trades and quarantined ones, each in a folder of its
+    own, written in one pass; return both."""
+    src = Landed(spark, folder)
+    cleaned = portfolios.clean_trades(silver.number_trades(src.trades), src.fund, src.quotes)
+    path = job_folder(spark, "clean_trades")
+    state = F.when(F.col("problem").isNull(), "clean").otherwise("quarantined")
+    cleaned.withColumn("state", state).write.partitionBy("state").parquet(path + "/trades")
+    return spark.read.schema(cleaned.schema).parquet(path + "/trades").select(*cleaned.columns)
+
+
+def holding_cost_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Average price paid and result of sales per user and ticker."""
+    return portfolios.cost_basis(Landed(spark, folder).priced(True))
+
+
+def monthly_portfolio_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """What every investor's holdings were worth at the end of each month."""
+    src = Landed(spark, folder)
+    return portfolios.monthly_statement(silver.type_trades(src.trades), src.fund, src.quotes)
+
+
 def approx_distinct_traders_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per traded ticker."""
     return reports.approx_distinct_traders(Landed(spark, folder).trades)

@@ -119,9 +119,8 @@ def type_trades(bronze: DataFrame) -> DataFrame:
         day_column(bronze, "_extracted_date").alias("extracted_date"))
 
 
-def conform_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
-    """Silver trades: gap-free ids in sheet order (user id as text, then sheet
-    position), typed but not cleaned; repeated entries stay.
+def number_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
+    """Landed trades with gap-free ids in sheet order: user id as text, then sheet position.
 
     Ids start at ``start`` + 1 and are assigned per block of one user's sheet
     positions, so a user with a large share of all trades is numbered by many
@@ -130,8 +129,12 @@ def conform_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
     blocked = bronze.withColumn("_block", F.floor(F.col("_row") / F.lit(BLOCK_ROWS)))
     order = ["_row", "tipo_ativo", "ticker", "data_movimentacao", "quantidade", "tipo_acao",
              "tipo_negociacao", "_extracted_date"]
-    numbered = number_in_blocks(blocked, ["usuario_id", "_block"], order, start)
-    return numbered.select(
+    return number_in_blocks(blocked, ["usuario_id", "_block"], order, start)
+
+
+def conform_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
+    """Silver trades: numbered and typed but not cleaned; repeated entries stay."""
+    return number_trades(bronze, start).select(
         "id", typed_user_id().alias("usuario_id"), "tipo_ativo", "ticker",
         day_column(bronze, "data_movimentacao").alias("data_movimentacao"),
         F.col("quantidade").cast("int"), "tipo_acao", "tipo_negociacao",
