@@ -51,13 +51,18 @@ def parse_percent(c: Column | str, label: Column | str | None = None) -> Column:
     return fail_unless_parsed(text, parsed, message)
 
 
+def read_number(c: Column | str) -> Column:
+    """Brazilian number text to a double; NULL for any other text."""
+    return strict_double(F.translate(_col(c), ",.", "."))
+
+
 def parse_number(c: Column | str) -> Column:
     """Brazilian number text to a double: '1.234,56' -> 1234.56, '-0,45' -> -0.45.
 
     An empty or NULL cell is NULL; text that does not read as a number fails.
     """
     text = F.nullif(_col(c), F.lit(""))
-    parsed = strict_double(F.translate(text, ",.", "."))
+    parsed = read_number(text)
     message = F.concat(F.lit("unparsable number text: '"), F.coalesce(text, F.lit("")), F.lit("'"))
     return fail_unless_parsed(text, parsed, message)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsaflow.functions.text import normalize_header, parse_number, read_first_table
+from bolsaflow.functions.text import normalize_header, parse_number, read_first_table, read_number
 from bolsaflow.operators.relational import broadcast_if_small, latest_per_key
 from bolsaflow.schemas import BRONZE_FUNDAMENTALS, PERCENT_COLUMNS
 
@@ -28,15 +28,18 @@ def latest_fetches(payloads: DataFrame, id_col: str) -> DataFrame:
     return payloads.join(keep, id_col, "left_semi")
 
 
-def table_rows(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
+def table_rows(pages: DataFrame, id_col: str = "page_id", strict: bool = True) -> DataFrame:
     """One row per table row below the header: ``id_col``, snapshot_day,
     header (header texts), pos (1-based row number) and cells (trimmed cell
-    texts). A page without a table fails the job."""
+    texts). A page without a table fails the job or, if not ``strict``, gives one row
+    whose header is NULL."""
     message = F.concat(F.lit("page without a table: "), F.col(id_col).cast("string"))
+    empty_row = F.array().cast("array<string>")
+    no_table = F.raise_error(message) if strict else F.array(empty_row, empty_row)
     read = pages.select(id_col, "snapshot_day", read_first_table("html").alias("_rows"))
     headed = read.select(
         id_col, "snapshot_day", F.try_element_at("_rows", F.lit(1)).alias("header"),
-        F.when(F.col("_rows").isNull(), F.raise_error(message)).otherwise(F.col("_rows")).alias("_rows"))
+        F.when(F.col("_rows").isNull(), no_table).otherwise(F.col("_rows")).alias("_rows"))
     exploded = headed.select(
         id_col, "snapshot_day", "header",
         F.posexplode(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias("_p", "cells"))
@@ -49,24 +52,27 @@ def header_cells(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     return pages.select(id_col, F.explode(header).alias("raw_header"))
 
 
-def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool = False) -> DataFrame:
+def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool = False,
+                       strict: bool = True) -> DataFrame:
     """Typed fundamentals snapshot rows from landed pages.
 
     Header texts name the columns after normalization; papel and the percent
     columns stay text, every other cell is a Brazilian number (a cell that does
     not parse fails the job), an empty cell is NULL, repeated rows stay, and
     _extracted_date is the page's snapshot_day. ``keep_id`` adds the page_id
-    of each row's page as the first column.
+    of each row's page as the first column. If not ``strict``, nothing fails: a last column
+    _problem tells what can't be read, on at least one row of each such page.
     """
     if latest_only:
         pages = latest_fetches(pages, "page_id")
-    rows = table_rows(pages).select(
+    rows = table_rows(pages, strict=strict).select(
         "page_id", "snapshot_day", "cells", F.transform("header", normalize_header).alias("_names"))
+    read = parse_number if strict else read_number
     # All numeric cells of a row are parsed by one array expression, which keeps
     # the generated code small however many columns the screen has.
     numbers = F.transform(
         F.arrays_zip(F.col("_names").alias("n"), F.col("cells").alias("t")),
-        lambda c: F.when(~c["n"].isin(*TEXT_COLUMNS), parse_number(c["t"])))
+        lambda c: F.when(~c["n"].isin(*TEXT_COLUMNS), read(c["t"])))
     parsed = rows.select("page_id", "snapshot_day", "cells", "_names", numbers.alias("_numbers"))
     out = [F.col("page_id")] if keep_id else []
     for field in BRONZE_FUNDAMENTALS.fields:
@@ -79,4 +85,10 @@ def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool
         if field.name in TEXT_COLUMNS:
             value = F.nullif(value, F.lit(""))
         out.append(value.cast(field.dataType).alias(field.name))
+    if not strict:
+        unread = F.exists(
+            F.arrays_zip(F.col("_names").alias("n"), F.col("cells").alias("t")),
+            lambda c: ~c["n"].isin(*TEXT_COLUMNS) & (c["t"] != "") & read_number(c["t"]).isNull())
+        out.append(F.when(F.col("_names").isNull(), "page without a table")
+                   .when(unread, "unparsable number text").alias("_problem"))
     return parsed.select(*out)

@@ -1,10 +1,11 @@
 """Parse screen pages or quote documents continuously as they land.
 
-Each micro-batch parses every payload it received and writes the rows, tagged
-with their fetch (url, snapshot_day, fetched_at, payload id), into its own
-batch folder partitioned by _extracted_date. The current snapshot keeps, per
-(url, snapshot_day), only the rows of the latest fetch, so a later fetch
-replaces an earlier one whichever micro-batch brought them.
+Each micro-batch writes, into folders of its own, a record of every fetch it received
+(url, snapshot_day, fetched_at, payload id) and the rows parsed from them. The current
+snapshot picks, per (url, snapshot_day), the latest recorded fetch and shows its rows. A
+later fetch therefore replaces an earlier one whichever micro-batch brought them and even
+if it has no rows, and a payload that can't be read fails the snapshot only while no later
+fetch has replaced it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from bolsaflow.schemas import BRONZE_FUNDAMENTALS, BRONZE_QUOTES, names
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
 
-FETCH = ["url", "snapshot_day", "fetched_at", "payload_id"]
+FETCHES = StructType([
+    StructField("url", StringType()), StructField("snapshot_day", DateType()),
+    StructField("fetched_at", TimestampType()), StructField("payload_id", LongType()),
+])
 KINDS = {
     # kind: (id column, text column, parser, snapshot schema)
     "pages": ("page_id", "html", parse_screen_pages, BRONZE_FUNDAMENTALS),
@@ -37,12 +41,15 @@ def payload_schema(kind: str) -> StructType:
     ])
 
 
-def parse_tagged(batch: DataFrame, kind: str) -> DataFrame:
-    """Snapshot rows of every payload in ``batch``, each tagged with its fetch."""
-    id_col, _, parse, schema = KINDS[kind]
-    rows = parse(batch, latest_only=False, keep_id=True).withColumnRenamed(id_col, "payload_id")
-    meta = batch.select(F.col(id_col).alias("payload_id"), "url", "snapshot_day", "fetched_at")
-    return rows.join(meta, "payload_id").select(*FETCH, *names(schema))
+def write_payloads(batch: DataFrame, kind: str, output: str, batch_id: int) -> None:
+    """Write a micro-batch's fetches and rows. It overwrites the batch's own folders, so a
+    replayed batch changes nothing."""
+    id_col, _, parse, _ = KINDS[kind]
+    own = f"batch_id={batch_id:010d}"
+    batch.select("url", "snapshot_day", "fetched_at", F.col(id_col).alias("payload_id")).write.mode(
+        "overwrite").parquet(f"{output}/fetches/{own}")
+    rows = parse(batch, latest_only=False, keep_id=True, strict=False).withColumnRenamed(id_col, "payload_id")
+    rows.write.mode("overwrite").partitionBy("_extracted_date").parquet(f"{output}/rows/{own}")
 
 
 def stream_payloads(spark: SparkSession, kind: str, landing: str, output: str, checkpoint: str,
@@ -58,9 +65,7 @@ def stream_payloads(spark: SparkSession, kind: str, landing: str, output: str, c
     source = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        (parse_tagged(batch, kind).write.mode("overwrite").partitionBy("_extracted_date")
-         .parquet(f"{output}/batch_id={batch_id:010d}"))
+        write_payloads(batch, kind, output, batch_id)
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -72,10 +77,14 @@ def stream_payloads(spark: SparkSession, kind: str, landing: str, output: str, c
 
 def current_payload_rows(spark: SparkSession, kind: str, output: str) -> DataFrame:
     """The snapshot rows as of now: for every (url, snapshot_day), the rows of
-    its latest fetch (ties: larger payload id)."""
+    its latest fetch (ties: larger payload id). Fails if such a fetch can't be read."""
     schema = KINDS[kind][3]
-    stored = spark.read.parquet(output)
-    fetches = stored.select(*FETCH).distinct()
+    fetches = spark.read.schema(FETCHES).parquet(output + "/fetches")
     winners = latest_per_key(fetches, ["url", "snapshot_day"], ["fetched_at"], "payload_id")
-    keep = winners.select(F.col("_winner").alias("payload_id"))
-    return stored.join(keep, "payload_id", "left_semi").select(*names(schema))
+    parsed = StructType([StructField("payload_id", LongType()), *schema.fields, StructField("_problem", StringType())])
+    rows = spark.read.schema(parsed).parquet(output + "/rows").join(winners, F.col("payload_id") == F.col("_winner"))
+    # The url comes from the winners alone, so the check can't run before the others are gone.
+    message = F.concat("_problem", F.lit(": payload "), F.col("payload_id").cast("string"), F.lit(" of "),
+                       F.coalesce("url", F.lit("no url")))
+    readable = F.when(F.col("_problem").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return rows.where(readable).select(*names(schema))

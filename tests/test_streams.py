@@ -1,5 +1,6 @@
 """Streams end with the rows of the batch jobs, across restarts and replays."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -39,6 +40,34 @@ def test_page_and_doc_streams_equal_batch_parse(spark, small, scratch):
         assert rows(payloads.current_payload_rows(spark, kind, base + "/out")) == rows(parse(table))
 
 
+@pytest.mark.parametrize("kind", ["pages", "docs"])
+def test_later_fetches_replace_full_and_broken_ones(spark, scratch, kind):
+    # Payloads made up for the test: a full, an empty and a deliberately broken one.
+    parse = parse_screen_pages if kind == "pages" else parse_quote_docs
+    full, empty, broken = {
+        "pages": ("<table><tr><th>Papel<th>P/L<tr><td>AAAA3<td>1,5</table>",
+                  "<table><tr><th>Papel<th>P/L</table>", "<p>Service unavailable</p>"),
+        "docs": ('{"stocks": [{"stock": "AAAA3", "volume": 5}]}', '{"stocks": []}', '{"stocks": [{"stock"'),
+    }[kind]
+    day = dt.date(2025, 1, 2)
+
+    def landed(*fetches):
+        return spark.createDataFrame(
+            [(i, url, day, dt.datetime(2025, 1, 2, 20, i), text) for i, url, text in fetches],
+            payloads.payload_schema(kind))
+
+    def start():
+        return payloads.stream_payloads(spark, kind, scratch + "/in", scratch + "/out", scratch + "/ck")
+
+    first, later = landed((1, "a", full), (2, "b", broken)), landed((3, "a", empty), (4, "b", full))
+    drip([first], scratch + "/in", start)
+    with pytest.raises(Exception, match="payload 2"):
+        payloads.current_payload_rows(spark, kind, scratch + "/out").collect()
+    drip([later], scratch + "/in", start)
+    got = rows(payloads.current_payload_rows(spark, kind, scratch + "/out"))
+    assert sum(got.values()) == 1 and got == rows(parse(first.union(later)))
+
+
 @pytest.mark.parametrize("feed", ["quotes", "fundamentals"])
 def test_feed_history_stream_equals_backfill(spark, small, scratch, feed):
     src = Landed(spark, small)
