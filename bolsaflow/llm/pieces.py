@@ -6,6 +6,9 @@ they do in place, and most pieces of a corpus repeat. Each distinct piece is the
 once, and whole texts are put together by array lookups. Where the ids of a vocabulary follow
 its merges, its ranks give the same tokens faster, and only pieces with rarer scripts, first
 pieces and those with special tokens go to the tokenizer library itself.
+
+Counting needs no ids: a text is cut into its pre-tokens, the parts that the split pattern
+gives, and the token counts of its distinct ones are added up by how often they occur.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import operator
 import os
 import re
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,6 +39,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Below this character, letters and numbers are the same in all versions of Unicode in use.
 SETTLED = "\u0500"
+UNSETTLED = re.compile(f"[{SETTLED}-\U0010ffff]")
+
+
+def settled(kind: str) -> str:
+    """The settled characters of a Unicode category, for use in a character class."""
+    return "".join(f"\\u{code:04x}" for code in range(ord(SETTLED)) if unicodedata.category(chr(code))[0] == kind)
+
+
+def split_settled() -> re.Pattern:
+    """The split pattern for texts of settled characters."""
+    letters, numbers, spaces = settled("L"), settled("N"), r"\t-\r \x85\xa0"
+    return re.compile(rf" ?[{letters}]+|'(?:s|t|re|ve|m|ll|d)| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -87,6 +106,8 @@ class PieceEncoder:
             self._sizes = np.zeros(max(self._ranks[1].values()) + 1, np.int64)
             for token, rank in self._ranks[1].items():
                 self._sizes[rank] = len(token)
+        self._split = split_settled()
+        self._counted: dict[str, int] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -148,13 +169,32 @@ class PieceEncoder:
             self._learn()
             yield np.array(codes, np.int64), np.array(counts, np.int64)
 
+    def _pretokens(self, text: str) -> list[str]:
+        """A text's pre-tokens; one with special tokens stays whole."""
+        if any(token in text for token in self._special):
+            return [text]
+        if text.isascii() or not UNSETTLED.search(text):
+            return self._split.findall(text)
+        return [text[start:end] for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def counts(self, texts: Sequence[str]) -> np.ndarray:
-        """Tokens per text: the sizes of its pieces, added up without their ids."""
-        out = [np.array([], np.int64)]
-        for codes, counts in self._steps(texts):
-            sizes = np.diff(self._starts)[codes]
-            out.append(np.add.reduceat(sizes, np.cumsum(counts) - counts))
-        return np.concatenate(out)
+        """Tokens per text: the sizes of its distinct pre-tokens times their frequencies."""
+        out: list[int] = []
+        while len(out) < len(texts):
+            if len(self._counted) > REMEMBERED:
+                self._counted = {}
+            step: list[Counter] = []
+            chars = 0
+            for text in itertools.islice(texts, len(out), None):
+                if step and chars + len(text) > STEP_CHARS:
+                    break
+                step.append(Counter(self._pretokens(text)))
+                chars += len(text)
+            new = list(set().union(*step).difference(self._counted))
+            self._counted.update(zip(new, map(len, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            out.extend(sum(map(operator.mul, map(self._counted.__getitem__, found), found.values()))
+                       for found in step)
+        return np.array(out, np.int64)
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""

@@ -1,8 +1,9 @@
 """Exact token counts of whole texts without their token ids.
 
-Each task collects its distinct pre-token groups, counts the tokens of each one once, and
-joins those counts to the groups of every document, where they are added up. Nothing is
-shuffled and no id list is built, so the cost follows the text once.
+Each document becomes its distinct pre-tokens with their frequencies. A Python worker counts
+the tokens of a pre-token when it first meets it and remembers only that number, up to a
+bounded number of pre-tokens. A document's count is the sum of sizes times frequencies.
+Nothing is shuffled and no token ids are kept, so the cost follows the text once.
 
 A NULL text counts as empty; repeated rows and NULL ids are ordinary rows.
 """

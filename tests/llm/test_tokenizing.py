@@ -49,6 +49,14 @@ def test_forgetting_pieces_changes_nothing(path, library, monkeypatch):
         len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_counting_keeps_only_sizes_of_distinct_pretokens(path):
+    encoder = PieceEncoder(path)
+    assert encoder.counts(["cats, cats. cats!", "cats cats"]).tolist() == [
+        len(ids) for ids in PieceEncoder(path).encode(["cats, cats. cats!", "cats cats"])]
+    assert set(encoder._counted) == {"cats", " cats", ",", ".", "!"}
+    assert len(encoder._ids) == 0
+
+
 def test_token_count_column(spark, path, library):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None])], "doc_id int, text string")
     got = {r[0]: r[1] for r in docs.select("doc_id", token_count(docs["text"], path)).collect()}
