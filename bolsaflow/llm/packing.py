@@ -52,8 +52,9 @@ def cost(length: int) -> float:
 def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
     """``(document, start, length, sequence, offset)`` of every piece of a group.
 
-    Sequences wait in a heap per free room class (room rounded down to a power of two), the
-    cheapest first, so a piece looks at one heap top per class instead of at every sequence.
+    Pieces never get longer, so a sequence with room for one has room for all later ones until
+    it is filled further. Those with room are in a heap with the cheapest first; the others
+    wait in a heap with the emptiest first until the pieces are short enough.
     """
     out: list[tuple[int, int, int, int, int]] = []
     free = capacities(int(lengths.sum()), capacity)
@@ -70,12 +71,13 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     assert taken <= full
     used = [0] * len(free)
     spent = [0.0] * len(free)
-    heaps: list[list[tuple[float, int]]] = [[] for _ in range(capacity.bit_length() + 1)]
+    fitting: list[tuple[float, int]] = []
+    waiting: list[tuple[int, float, int]] = []
 
     def wait(sequence: int) -> None:
         room = free[sequence] - used[sequence]
         if room:
-            heapq.heappush(heaps[room.bit_length()], (spent[sequence], sequence))
+            heapq.heappush(waiting, (-room, spent[sequence], sequence))
 
     def place(doc: int, start: int, length: int, sequence: int) -> None:
         out.append((doc, start, length, sequence, used[sequence]))
@@ -86,15 +88,13 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     for sequence in range(taken, len(free)):
         wait(sequence)
     for length, doc, start in sorted(rest, key=lambda piece: (-piece[0], piece[1])):
-        sure = [heap[0] + (k,) for k, heap in enumerate(heaps) if heap and 1 << (k - 1) >= length]
-        if sure:
-            sequence, k = min(sure)[1:]
-            heapq.heappop(heaps[k])
-            place(doc, start, length, sequence)
+        while waiting and -waiting[0][0] >= length:
+            heapq.heappush(fitting, heapq.heappop(waiting)[1:])
+        if fitting:
+            place(doc, start, length, heapq.heappop(fitting)[1])
             continue
         while length:
-            k = max(k for k, heap in enumerate(heaps) if heap)
-            sequence = heapq.heappop(heaps[k])[1]
+            sequence = heapq.heappop(waiting)[2]
             part = min(length, free[sequence] - used[sequence])
             place(doc, start, part, sequence)
             start, length = start + part, length - part

@@ -84,6 +84,19 @@ def test_assignment_fills_every_sequence():
         assert sorted(sizes, reverse=True) == packing.capacities(int(lengths.sum()), 2048)
 
 
+def test_pieces_go_to_the_cheapest_sequence_with_room():
+    lengths = np.random.default_rng(5).integers(1, 1500, 600)
+    room = packing.capacities(int(lengths.sum()), 2048)
+    spent = [0.0] * len(room)
+    for doc, start, length, sequence, _ in packing.assign(lengths, 2048):
+        if start == 0:
+            fits = [s for s, left in enumerate(room) if left >= lengths[doc]]
+            assert (length == lengths[doc]) == bool(fits)
+            assert not fits or spent[sequence] == min(spent[s] for s in fits)
+        room[sequence] -= length
+        spent[sequence] += packing.cost(length)
+
+
 def test_costs_are_balanced():
     lengths = np.random.default_rng(7).integers(20, 1500, 3000)
     spent = Counter()
