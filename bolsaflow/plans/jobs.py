@@ -616,8 +616,8 @@ def validate_landed_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Check every landed snapshot day of both feeds against the declared
     landed schema before it is loaded."""
     from bolsaflow.plans.quality import validate_feeds
-    src = Landed(spark, folder)
-    return validate_feeds(src.fund, src.quotes)
+    return validate_feeds(*(storage.read_landed_by_schema(spark, folder, name)
+                            for name in ("fund_snapshots", "quote_snapshots")))
 
 
 def monthly_traded_value(spark: SparkSession, folder: str) -> DataFrame:

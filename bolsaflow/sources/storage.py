@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,21 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_landed_by_schema(spark: SparkSession, folder: str, name: str) -> list[DataFrame]:
+    """One landed table as a frame for each schema that its files have.
+
+    Spark reads a folder by the schema of one file. Here every file's own footer is
+    read, by Spark, so that remote files work too; only the schemas come back.
+    """
+    files = [unquote(path) for path in read_landed(spark, folder, name).inputFiles()]
+    with ThreadPool(16) as pool:
+        schemas = pool.map(lambda path: spark.read.parquet(path).schema, files)
+    alike: dict[str, tuple[StructType, list[str]]] = {}
+    for path, schema in zip(files, schemas):
+        alike.setdefault(schema.json(), (schema, []))[1].append(path)
+    return [spark.read.schema(schema).parquet(*paths) for schema, paths in alike.values()]
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing was written there yet."""
     try:
