@@ -541,16 +541,6 @@ def extract_quote_docs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*names(BRONZE_QUOTES))
 
 
-def replace_user_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the listed users' current sheets into the landed trades: their
-    trades are replaced whole, sheets of users no longer listed are kept."""
-    from bolsaflow.plans.daily import merge_user_trades
-    src = Landed(spark, folder)
-    listed = src.users.where(F.col("id").isNotNull()).select(F.col("id").cast("string").alias("usuario_id"))
-    batch = src.trades.join(listed.distinct(), "usuario_id", "left_semi")
-    return merge_user_trades(src.trades, batch, src.users)
-
-
 # ---------------------------------------------------------------- daily runs
 
 
