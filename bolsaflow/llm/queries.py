@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolsaflow.llm import (byte_bpe, exact_copies, packing, pseudonyms, quality_model, quality_rules, simhash,
-                           toxicity, url_model)
+from bolsaflow.llm import (byte_bpe, exact_copies, packing, phrases, pseudonyms, quality_model, quality_rules,
+                           simhash, toxicity, url_model)
 from bolsaflow.llm.tables import read_table, stored
 from bolsaflow.llm.token_counts import token_count
 
@@ -116,3 +116,8 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
         token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
     return rows.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of up to four words that belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
