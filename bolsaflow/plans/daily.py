@@ -8,11 +8,13 @@ Storage layout below a root folder::
     bronze/sheet_trades/run=D landed trades after the run of day D
     silver/tempo              calendar (append-only)
     silver/usuarios, silver/negociacoes            rebuilt whole each run
-    silver/brapi_quote_list/load=..., silver/fundamentus_resultado/load=...
-                              feed histories, one folder per load
+    silver/brapi_quote_list, silver/fundamentus_resultado
+                              feed histories, one folder per run that added rows
+    silver/brapi_quote_list_loads, silver/fundamentus_resultado_loads
+                              their ledgers, one row per landed day and form
     gold/<table>              the star schema, rebuilt whole (dim_tempo grows)
 
-Every write of a run is keyed by the run day (history loads also by a digest
+Every write of a run is keyed by the run day (history loads by a digest
 of the day's landed rows), so retrying a day that stopped part way replaces
 what it wrote before instead of adding to it, while a re-fetch of a loaded day
 is appended insert-if-absent: stored rows keep their first values.
@@ -25,12 +27,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolsaflow.functions.dates import day_column, utc_day_start
+from bolsaflow.functions.dates import utc_day_start
 from bolsaflow.plans import calendar as cal
 from bolsaflow.plans import gold, silver
 from bolsaflow.schemas import (
-    BRONZE_FUNDAMENTALS,
-    BRONZE_QUOTES,
     DIM_TEMPO,
     GOLD_TABLES,
     SILVER_CALENDAR,
@@ -40,12 +40,15 @@ from bolsaflow.schemas import (
     SILVER_USERS,
     names,
 )
-from bolsaflow.sources import storage
+from bolsaflow.sources import loads, storage
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
 
 FEED_KEYS = ["ticker", "extracted_date"]
 
+#: Forms in which a feed's day lands; on the same day the first goes first.
+SNAPSHOT, PAYLOAD = "snapshot", "payload"
+
 
 def merge_user_trades(landed: DataFrame, batch: DataFrame, users: DataFrame) -> DataFrame:
     """Landed trades after reading a new batch of sheets.
@@ -133,10 +136,9 @@ def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
         if bronze is None:
             continue
         day = conform(bronze.where(F.col("_extracted_date") == F.lit(run_date)))
-        # Retrying a run with the same landed rows replaces its own load; a
-        # re-fetch with other rows is a new load, appended insert-if-absent.
-        load = f"run-{run_date.isoformat()}-{storage.fingerprint(day)}"
-        storage.append_history(spark, history, day, schema, FEED_KEYS, load, silver.number_by_day)
+        # Retrying a run with the same landed rows changes nothing; a re-fetch
+        # with other rows is a new load, appended insert-if-absent.
+        loads.append_history(spark, history, day, schema, FEED_KEYS, PAYLOAD, silver.number_by_day)
 
 
 def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -146,8 +148,8 @@ def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     All key checks pass before any gold folder is replaced.
     """
     calendar = spark.read.parquet(layers.silver_tempo).select(*names(SILVER_CALENDAR))
-    quotes = storage.read_history(spark, layers.silver_brapi_quote_list, SILVER_QUOTES)
-    funds = storage.read_history(spark, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS)
+    quotes = loads.read_history(spark, layers.silver_brapi_quote_list, SILVER_QUOTES)
+    funds = loads.read_history(spark, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS)
     users = spark.read.parquet(layers.silver_usuarios)
     trades = spark.read.parquet(layers.silver_negociacoes)
 
@@ -193,22 +195,24 @@ def run_daily(spark: SparkSession, root: str, run_date: dt.date, pages: DataFram
 
 
 def bootstrap_history(spark: SparkSession, root: str, fund: DataFrame, quotes: DataFrame,
-                      load: str = "backfill") -> None:
-    """Start a root from landed snapshot history: replay every landed day into
-    the silver histories (oldest day first, ids ordered by day) and write the
+                      fund_payloads: DataFrame | None = None, quote_payloads: DataFrame | None = None) -> None:
+    """Load every landed day that the silver histories lack, oldest first, and extend the
     calendar. ``fund`` and ``quotes`` are the landed snapshots themselves, so
-    they are read where they lie instead of being copied.
+    they are read where they lie instead of being copied; rows parsed from payloads may
+    follow, of which a day's snapshot keeps out the tickers that it has.
 
-    Rows of different days never share a (ticker, day) key, so appending all
-    days in one load, ids ordered by day, gives the same history as appending
-    them one run at a time.
+    All days are appended in one pass, ids ordered by day, which gives the same history
+    as appending them one run at a time.
     """
     layers = Layers(root)
-    storage.append_history(spark, layers.silver_fundamentus_resultado, silver.conform_fundamentals(fund),
-                           SILVER_FUNDAMENTALS, FEED_KEYS, load, silver.number_by_day)
-    storage.append_history(spark, layers.silver_brapi_quote_list, silver.conform_quotes(quotes),
-                           SILVER_QUOTES, FEED_KEYS, load, silver.number_by_day)
-    days = cal.run_days((fund, "_extracted_date"), (quotes, "_extracted_date"))
+    for path, schema, conform, snapshots, payloads in (
+        (layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS, silver.conform_fundamentals, fund, fund_payloads),
+        (layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes, quotes, quote_payloads),
+    ):
+        batches = {SNAPSHOT: conform(snapshots)} | ({} if payloads is None else {PAYLOAD: conform(payloads)})
+        loads.append_loads(spark, path, batches, schema, FEED_KEYS, silver.number_by_day)
+    sources = [df for df in (fund, quotes, fund_payloads, quote_payloads) if df is not None]
+    days = cal.run_days(*((df, "_extracted_date") for df in sources))
     stored = storage.read_or_none(spark, layers.silver_tempo)
     if stored is None:
         first = days.agg(F.min("day")).first()[0]
@@ -235,15 +239,9 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
     storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi, landed=docs)
     landed_f = spark.read.parquet(layers.bronze_fundamentus)
     landed_q = spark.read.parquet(layers.bronze_brapi)
-    all_fund = fund.select(*names(BRONZE_FUNDAMENTALS)[:-1],
-                           day_column(fund, "_extracted_date").alias("_extracted_date")).unionByName(
-        landed_f.select(*names(BRONZE_FUNDAMENTALS)))
-    all_quotes = quotes.select(*names(BRONZE_QUOTES)[:-1],
-                               day_column(quotes, "_extracted_date").alias("_extracted_date")).unionByName(
-        landed_q.select(*names(BRONZE_QUOTES)))
-    last = cal.run_days((all_fund, "_extracted_date"), (all_quotes, "_extracted_date")).agg(
+    last = cal.run_days(*((df, "_extracted_date") for df in (fund, quotes, landed_f, landed_q))).agg(
         F.max("day")).first()[0]
-    bootstrap_history(spark, root, all_fund, all_quotes, load="replay")
+    bootstrap_history(spark, root, fund, quotes, landed_f, landed_q)
     stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
     stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
     users_s = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))
@@ -264,16 +262,23 @@ def layer_tables(root: str) -> dict[str, str]:
     return out
 
 
+def read_layer_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A written silver or gold table; of a history only the loads that count."""
+    table = storage.read_or_none(spark, path)
+    if table is None or "load" not in table.columns:
+        return table
+    table = loads.read_loaded(spark, path)
+    return None if table is None else table.drop("load", "source")
+
+
 def register_layers(spark: SparkSession, root: str) -> list[str]:
     """Register every written silver and gold table as a temporary view
     (silver tables prefixed ``silver_``, gold tables by name)."""
     done = []
     for view, path in layer_tables(root).items():
-        df = storage.read_or_none(spark, path)
+        df = read_layer_table(spark, path)
         if df is None:
             continue
-        if "load" in df.columns:
-            df = df.drop("load")
         df.createOrReplaceTempView(view)
         done.append(view)
     return done
@@ -289,7 +294,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """table_name and rows of every silver and gold table written below ``root``."""
     parts = []
     for view, path in layer_tables(root).items():
-        df = storage.read_or_none(spark, path)
+        df = read_layer_table(spark, path)
         if df is not None:
             parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(view).alias("table_name"), "rows"))

@@ -32,7 +32,7 @@ from bolsaflow.schemas import (
     names,
 )
 from bolsaflow.session import job_folder
-from bolsaflow.sources import storage
+from bolsaflow.sources import loads, storage
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
 
@@ -391,7 +391,7 @@ def backfill_fundamentals_history(spark: SparkSession, folder: str) -> DataFrame
     """Replay every landed fundamentals day into an empty silver history."""
     src = Landed(spark, folder)
     path = job_folder(spark, "backfill_fundamentals") + "/silver/fundamentus_resultado"
-    return storage.append_history(spark, path, silver.conform_fundamentals(src.fund),
+    return loads.append_history(spark, path, silver.conform_fundamentals(src.fund),
                                   SILVER_FUNDAMENTALS, ["ticker", "extracted_date"], "backfill",
                                   silver.number_by_day)
 
@@ -400,7 +400,7 @@ def backfill_quote_history(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every landed quote day into an empty silver history."""
     src = Landed(spark, folder)
     path = job_folder(spark, "backfill_quotes") + "/silver/brapi_quote_list"
-    return storage.append_history(spark, path, silver.conform_quotes(src.quotes), SILVER_QUOTES,
+    return loads.append_history(spark, path, silver.conform_quotes(src.quotes), SILVER_QUOTES,
                                   ["ticker", "extracted_date"], "backfill", silver.number_by_day)
 
 
@@ -412,11 +412,11 @@ def append_fundamentals_day(spark: SparkSession, folder: str) -> DataFrame:
     """Add the earliest landed page day to the backfilled fundamentals history."""
     src = Landed(spark, folder)
     path = job_folder(spark, "append_fundamentals") + "/silver/fundamentus_resultado"
-    storage.append_history(spark, path, silver.conform_fundamentals(src.fund), SILVER_FUNDAMENTALS,
+    loads.append_history(spark, path, silver.conform_fundamentals(src.fund), SILVER_FUNDAMENTALS,
                            ["ticker", "extracted_date"], "backfill", silver.number_by_day)
     day = _earliest(src.pages)
     batch = silver.conform_fundamentals(parse_screen_pages(src.pages.where(F.col("snapshot_day") == day)))
-    return storage.append_history(spark, path, batch, SILVER_FUNDAMENTALS, ["ticker", "extracted_date"],
+    return loads.append_history(spark, path, batch, SILVER_FUNDAMENTALS, ["ticker", "extracted_date"],
                                   f"run-{day.isoformat()}", silver.number_by_day)
 
 
@@ -424,11 +424,11 @@ def append_quote_day(spark: SparkSession, folder: str) -> DataFrame:
     """Add the earliest landed document day to the backfilled quote history."""
     src = Landed(spark, folder)
     path = job_folder(spark, "append_quotes") + "/silver/brapi_quote_list"
-    storage.append_history(spark, path, silver.conform_quotes(src.quotes), SILVER_QUOTES,
+    loads.append_history(spark, path, silver.conform_quotes(src.quotes), SILVER_QUOTES,
                            ["ticker", "extracted_date"], "backfill", silver.number_by_day)
     day = _earliest(src.docs)
     batch = silver.conform_quotes(parse_quote_docs(src.docs.where(F.col("snapshot_day") == day)))
-    return storage.append_history(spark, path, batch, SILVER_QUOTES, ["ticker", "extracted_date"],
+    return loads.append_history(spark, path, batch, SILVER_QUOTES, ["ticker", "extracted_date"],
                                   f"run-{day.isoformat()}", silver.number_by_day)
 
 

@@ -14,6 +14,7 @@ from bolsaflow.functions.text import fail_unless_parsed, parse_percent
 from bolsaflow.operators.ids import BLOCK_ROWS, number_in_blocks
 from bolsaflow.operators.keys import require_keys
 from bolsaflow.schemas import SILVER_FUNDAMENTALS, SILVER_QUOTES, names
+from bolsaflow.sources.loads import TURN
 
 # Landed fundamentals column -> silver column; the percent ones are parsed.
 FUNDAMENTAL_RENAMES = (
@@ -64,16 +65,18 @@ def number_by_day(df: DataFrame, start: int = 0, day_col: str = "extracted_date"
     row of an earlier day; the order within a day is by row hash.
 
     Each day is cut into hash blocks of at most about ``BLOCK_ROWS`` rows, so
-    a large day is numbered by many tasks.
+    a large day is numbered by many tasks. Where rows come from several sources, the
+    earlier one's have the lower ids of a day.
     """
     cols = [c for c in df.columns if c != "id"]
+    turn = [c for c in cols if c == TURN]
     spread = [c for c in SPREAD_COLUMNS if c in cols] or cols
     per_day = df.groupBy(day_col).agg(F.count(F.lit(1)).alias("_day_rows"))
     # One row per run day: bounded by the number of calendar days.
     blocks = F.greatest(F.ceil(F.col("_day_rows") / F.lit(BLOCK_ROWS)), F.lit(1))
     keyed = df.join(F.broadcast(per_day), day_col).withColumn(
         "_block", F.pmod(F.xxhash64(*spread), blocks))
-    numbered = number_in_blocks(keyed, [day_col, "_block"], cols, start)
+    numbered = number_in_blocks(keyed, [day_col, *turn, "_block"], cols, start)
     return numbered.select("id", *cols)
 
 

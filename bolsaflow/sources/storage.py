@@ -3,15 +3,13 @@
 * Snapshots are partitioned by day; a rerun replaces only the days it lands
   (dynamic partition overwrite).
 * Whole tables are published only after their keys are checked.
-* History tables grow by loads: each append writes one ``load=<key>`` folder in
-  overwrite mode. A finished load is never written again and an unfinished one is
-  ignored when deciding what is new, so a retry neither loses nor doubles rows.
+* History tables grow by loads, see ``bolsaflow.sources.loads``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
@@ -22,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bolsaflow.functions.dates import day_filter
-from bolsaflow.operators.ids import high_water_mark
 from bolsaflow.operators.keys import require_keys, require_primary_keys
-from bolsaflow.operators.relational import new_rows
 
 # Landed input tables, one Parquet file or folder each below an input folder.
 LANDED_TABLES = ("fund_snapshots", "quote_snapshots", "screen_pages", "quote_docs",
@@ -139,67 +135,3 @@ def publish_table(df: DataFrame, path: str, name: str, primary: Sequence[str] =
     finally:
         df.unpersist()
     return df.sparkSession.read.parquet(path)
-
-
-# ---------------------------------------------------------------- history tables
-
-def fingerprint(df: DataFrame) -> str:
-    """An order-independent digest of the rows of ``df`` (row count and the sum
-    of row hashes), computed in one map-side combined aggregation."""
-    agg = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{agg['n']}-{int(agg['h'] or 0) % (1 << 64):016x}"
-
-
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has ended; Spark marks its folder then."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
-
-
-def read_history(spark: SparkSession, path: str, schema: StructType,
-                 exclude_load: str | None = None) -> DataFrame:
-    """All loads of a history table, in ``schema`` column order."""
-    stored = read_or_none(spark, path)
-    if stored is None:
-        return empty(spark, schema)
-    if exclude_load is not None:
-        stored = stored.where(F.col("load") != F.lit(exclude_load))
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def append_history(spark: SparkSession, path: str, batch: DataFrame, schema: StructType,
-                   keys: Sequence[str], load_key: str,
-                   number: Callable[[DataFrame, int], DataFrame],
-                   day_col: str = "extracted_date") -> DataFrame:
-    """Append the rows of ``batch`` whose ``keys`` are not stored yet.
-
-    Insert-if-absent: stored rows never change and a NULL key never matches.
-    Ids continue from the stored maximum through ``number(frame, start)``.
-    The rows are written as load ``load_key``. A load that has ended before is left
-    as it is, so a rerun keeps every stored id; one that stopped half-way is written
-    anew. Returns the appended rows as written.
-    """
-    target = f"{path}/load={load_key}"
-    if is_finished(spark, target):
-        return _read_load(spark, target, schema)
-    if read_or_none(spark, path) is None:
-        # Nothing stored yet: every batch row is new and ids start at 1.
-        fresh, start = batch, 0
-    else:
-        stored = read_history(spark, path, schema, exclude_load=load_key)
-        # Only the batch's days can hold matching keys: a bounded list of run
-        # days that prunes the history's day partitions.
-        days = [r[0] for r in batch.select(day_col).distinct().collect()]
-        existing = stored.where(F.col(day_col).isin(days))
-        fresh = new_rows(batch, existing, keys)
-        start = high_water_mark(stored)
-    numbered = number(fresh, start).select(*[f.name for f in schema.fields])
-    numbered.write.mode("overwrite").partitionBy(day_col).parquet(target)
-    return _read_load(spark, target, schema)
-
-
-def _read_load(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    # The schema is given because a load that added no rows wrote no files.
-    written = spark.read.schema(schema).parquet(target)
-    return written.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

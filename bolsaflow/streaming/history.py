@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from bolsaflow.plans import silver
 from bolsaflow.schemas import BRONZE_FUNDAMENTALS, BRONZE_QUOTES, SILVER_FUNDAMENTALS, SILVER_QUOTES
-from bolsaflow.sources.storage import append_history
+from bolsaflow.sources.loads import append_history
 
 FEEDS = {
     # feed: (landed schema, silver schema, conform function)

@@ -7,7 +7,7 @@ from bolsaflow.plans.jobs import Landed
 from bolsaflow.schemas import SILVER_FUNDAMENTALS, SILVER_QUOTES
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
-from bolsaflow.sources.storage import read_history
+from bolsaflow.sources.loads import read_history
 
 
 def test_replay_rebuilds_silver_and_gold(spark, small, scratch):

@@ -138,7 +138,7 @@ def test_primary_keys_of_several_tables_in_one_pass(spark):
 
 
 def test_load_digest_ignores_order_and_sees_changes(spark):
-    from bolsaflow.sources.storage import fingerprint
+    from bolsaflow.sources.loads import fingerprint
     rows = [("A", 1.0), ("B", None), ("A", 1.0)]
     a = spark.createDataFrame(rows, "t string, c double")
     b = spark.createDataFrame(list(reversed(rows)), "t string, c double").repartition(3)

@@ -8,7 +8,7 @@ import pytest
 from bolsaflow.operators.keys import KeyViolationError
 from bolsaflow.plans import daily
 from bolsaflow.plans.daily import Layers, merge_user_trades
-from bolsaflow.sources import storage
+from bolsaflow.sources import loads, storage
 
 HEADERS = ["Papel", "Cota&#231;&#227;o", "P/L", "P/VP", "PSR", "Div.Yield", "P/Ativo", "P/Cap.Giro",
            "P/EBIT", "P/Ativ Circ.Liq", "EV/EBIT", "EV/EBITDA", "Mrg Ebit", "Mrg. L&#237;q.",
@@ -58,7 +58,7 @@ D3, D4, D5 = dt.date(2025, 1, 3), dt.date(2025, 1, 4), dt.date(2025, 1, 5)
 
 def silver_quotes(spark, root):
     from bolsaflow.schemas import SILVER_QUOTES
-    return storage.read_history(spark, Layers(root).silver_brapi_quote_list, SILVER_QUOTES)
+    return loads.read_history(spark, Layers(root).silver_brapi_quote_list, SILVER_QUOTES)
 
 
 def test_same_day_rerun_keeps_first_values(spark, scratch):

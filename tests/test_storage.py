@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from bolsaflow.operators.ids import number_sorted
-from bolsaflow.sources import storage
+from bolsaflow.plans.silver import number_by_day
+from bolsaflow.sources import loads, storage
 
 D1, D2, D3 = (dt.date(2025, 3, day) for day in (3, 4, 5))
 
@@ -37,15 +38,51 @@ def test_a_rerun_keeps_stored_ids_and_an_unfinished_load_completes(spark, scratc
 
     def load(day, *tickers):
         batch = spark.createDataFrame([(t, day) for t in tickers], "ticker string, extracted_date date")
-        storage.append_history(spark, path, batch, schema, ["ticker", "extracted_date"], day.isoformat(), number)
-        return {(r.ticker, r.extracted_date): r.id for r in storage.read_history(spark, path, schema).collect()}
+        loads.append_history(spark, path, batch, schema, ["ticker", "extracted_date"], "feed", number)
+        return {(r.ticker, r.extracted_date): r.id for r in loads.read_history(spark, path, schema).collect()}
 
     load(D1, "A", "B")
     before = load(D2, "A", "C")
     assert before == {("A", D1): 1, ("B", D1): 2, ("A", D2): 3, ("C", D2): 4}
     assert load(D1, "A", "B") == before
-    # A load that stopped half-way: rows of the next day without the mark of a finished write.
-    spark.createDataFrame([(9, "A")], "id long, ticker string").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{path}/load={D3}/extracted_date={D3}")
-    assert load(D3, "A", "B") == before | {("A", D3): 5, ("B", D3): 6}
+    assert load(D1, "A", "D") == before | {("D", D1): 5}  # landed again with another ticker
+    # A load that stopped half-way leaves rows without a ledger row.
+    spark.createDataFrame([(9, "A", "x")], "id long, ticker string, source string").write.parquet(
+        f"{path}/load=run-00000004-stopped/extracted_date={D3}")
+    assert load(D3, "A", "B") == before | {("D", D1): 5, ("A", D3): 6, ("B", D3): 7}
+    ledger = {(r.source, r.day, r.landed, r.added, r.first_id, r.last_id) for r in loads.read_ledger(spark, path).collect()}
+    assert ledger == {("feed", D1, 2, 2, 1, 2), ("feed", D2, 2, 2, 3, 4), ("feed", D1, 2, 1, 5, 5), ("feed", D3, 2, 2, 6, 7)}
+
+
+def test_sources_of_a_day_follow_each_other_and_changed_days_can_be_refused(spark, scratch):
+    schema = spark.createDataFrame([], "id long, ticker string, extracted_date date").schema
+    rows = lambda *found: spark.createDataFrame(list(found), "ticker string, extracted_date date")
+    path, keys = scratch + "/history", ["ticker", "extracted_date"]
+
+    def load(snapshot, payload):
+        loads.append_loads(spark, path, {"snapshot": snapshot, "payload": payload}, schema, keys, number_by_day,
+                           refuse_changed=True)
+        return sorted((r.id, r.ticker) for r in loads.read_history(spark, path, schema).collect())
+
+    first = load(rows(("A", D1), ("A", D1), (None, D1)), rows(("A", D1), ("B", D1), (None, D1)))
+    assert first[3:] == [(4, first[3][1]), (5, first[4][1])] and {first[3][1], first[4][1]} == {"B", None}
+    later = load(rows(("A", D1), ("A", D1), (None, D1), ("C", D2)), rows())
+    assert later == first + [(6, "C")] == load(rows(("C", D2)), rows())
+    with pytest.raises(ValueError, match="snapshot 2025-03-04"):
+        load(rows(("C", D2), ("E", D2)), rows())
+
+
+def test_replaced_rows_leave_all_others_as_they_are(spark, scratch):
+    schema = spark.createDataFrame([], "id long, ticker string, close int, extracted_date date").schema
+    rows = lambda *found: spark.createDataFrame(list(found), "ticker string, close int, extracted_date date")
+    path = scratch + "/history"
+    loads.append_history(spark, path, rows(("A", 1, D1), (None, 1, D1), ("B", 1, D1), ("A", 1, D2), ("C", 1, D3)), schema,
+                         ["ticker", "extracted_date"], "first", number_by_day)
+    before = {(r.ticker, r.extracted_date): (r.id, r.close) for r in loads.read_history(spark, path, schema).collect()}
+    replaced = rows(("A", 0, D1), (None, 0, D1), ("C", 0, D3)).select("ticker", "extracted_date")
+    for _ in range(2):
+        loads.replace_rows(spark, path, rows(("A", 2, D1), (None, 2, D1), ("B", 2, D1)), replaced, schema, "restated",
+                           number_by_day)
+        after = {(r.ticker, r.extracted_date): (r.id, r.close) for r in loads.read_history(spark, path, schema).collect()}
+        assert {key: after[key] for key in (("B", D1), ("A", D2))} == {key: before[key] for key in (("B", D1), ("A", D2))}
+        assert len(after) == 4 and sorted(after[key] for key in (("A", D1), (None, D1))) == [(6, 2), (7, 2)]

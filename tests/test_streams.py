@@ -14,7 +14,7 @@ from bolsaflow.plans.jobs import Landed
 from bolsaflow.schemas import SILVER_FUNDAMENTALS, SILVER_QUOTES
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
-from bolsaflow.sources.storage import read_history
+from bolsaflow.sources.loads import read_history
 from bolsaflow.streaming import history, payloads, pricing
 
 
@@ -92,7 +92,7 @@ def test_feed_history_stream_equals_backfill(spark, small, scratch, feed):
 def test_replayed_history_batch_is_not_added_twice(spark, small, scratch):
     src = Landed(spark, small)
     batch = silver.conform_quotes(src.quotes)
-    from bolsaflow.sources.storage import append_history
+    from bolsaflow.sources.loads import append_history
     for _ in range(2):
         append_history(spark, scratch + "/h", batch, SILVER_QUOTES, ["ticker", "extracted_date"],
                        "batch-0000000000", silver.number_by_day)
