@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bolsaflow.functions.dates import day_column, day_filter
 from bolsaflow.plans import calendar as cal
-from bolsaflow.plans import gold, portfolios, reports, silver, stocks
+from bolsaflow.plans import gold, portfolios, readiness, reports, restatements, silver, stocks
 from bolsaflow.schemas import (
     BRONZE_FUNDAMENTALS,
     BRONZE_QUOTES,
@@ -432,6 +432,59 @@ def append_quote_day(spark: SparkSession, folder: str) -> DataFrame:
                                   f"run-{day.isoformat()}", silver.number_by_day)
 
 
+#: Per feed: its history and that table's schema, how rows conform, the landed snapshots and payloads,
+#: the payloads' id, and how they are parsed.
+FEEDS = {
+    "fundamentals": ("fundamentus_resultado", SILVER_FUNDAMENTALS, silver.conform_fundamentals, "fund_snapshots",
+                     "screen_pages", "page_id", parse_screen_pages),
+    "quotes": ("brapi_quote_list", SILVER_QUOTES, silver.conform_quotes, "quote_snapshots", "quote_docs", "doc_id",
+               parse_quote_docs),
+}
+
+
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to a new folder and read back, so that payloads are parsed once."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def catch_up_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every landed day that the stored histories lack, snapshots before payloads of
+    the same day, and return the ledger of all loads."""
+    src, root, ledgers = Landed(spark, folder), job_folder(spark, "catch_up"), []
+    for feed, (name, schema, conform, snapshots, payloads, _, parse) in FEEDS.items():
+        path = f"{root}/silver/{name}"
+        parsed = _kept(parse(src.table(payloads)), f"{root}/bronze/{name}")
+        loads.append_loads(spark, path, {"snapshot": conform(src.table(snapshots)), "payload": conform(parsed)}, schema,
+                           ["ticker", "extracted_date"], silver.number_by_day, refuse_changed=True)
+        ledgers.append(loads.read_ledger(spark, path).select(
+            F.lit(feed).alias("feed"), "day", F.col("source").alias("form"), "landed", "added", "first_id", "last_id"))
+    return ledgers[0].unionByName(ledgers[1])
+
+
+def restate_refetched_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows of every payload's first fetch, correct them where the valid fetch
+    differs, and report each corrected ticker and day."""
+    src, root, found = Landed(spark, folder), job_folder(spark, "restate"), []
+    for feed, (name, schema, conform, _, payloads, id_col, parse) in FEEDS.items():
+        path = f"{root}/silver/{name}"
+        first = _kept(restatements.readable_first_rows(src.table(payloads), id_col), f"{root}/first/{name}")
+        valid = _kept(parse(src.table(payloads)), f"{root}/valid/{name}")
+        ticker, price = valid.columns[0], "cotacao" if feed == "fundamentals" else "close"
+        changed = _kept(restatements.changed_tickers(first, valid, ticker, price), f"{root}/changes/{name}")
+        loads.append_history(spark, path, conform(first), schema, ["ticker", "extracted_date"], "payload", silver.number_by_day)
+        loads.replace_rows(spark, path, conform(valid), changed.select("ticker", F.col("day").alias("extracted_date")),
+                           schema, "restatement", silver.number_by_day)
+        found.append(changed.select(F.lit(feed).alias("feed"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def load_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed column, how many values its typed column could not take."""
+    src = Landed(spark, folder)
+    return readiness.load_readiness(src.fund, src.pages, src.docs, src.trades)
+
+
 # ---------------------------------------------------------------- calendar and gold
 
 

@@ -28,6 +28,14 @@ def latest_fetches(payloads: DataFrame, id_col: str) -> DataFrame:
     return payloads.join(keep, id_col, "left_semi")
 
 
+def first_fetches(payloads: DataFrame, id_col: str) -> DataFrame:
+    """Keep, per (url, snapshot_day), only the payload with the earliest fetched_at
+    (ties: the smaller id)."""
+    first = payloads.groupBy("url", "snapshot_day").agg(F.min(F.struct("fetched_at", id_col)).alias("_first"))
+    keep = broadcast_if_small(first.select(F.col(f"_first.{id_col}").alias(id_col)))
+    return payloads.join(keep, id_col, "left_semi")
+
+
 def table_rows(pages: DataFrame, id_col: str = "page_id", strict: bool = True) -> DataFrame:
     """One row per table row below the header: ``id_col``, snapshot_day,
     header (header texts), pos (1-based row number) and cells (trimmed cell
