@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 class KeyViolationError(ValueError):
@@ -81,14 +82,18 @@ def require_keys(df: DataFrame, name: str, primary: Sequence[str] = (),
 
 def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
     """Check the primary keys of several tables in one aggregation: every
-    table's key (as text, tagged with the table name) goes through a single
-    shuffle instead of one per table. Raises ``KeyViolationError``."""
+    table's key, tagged with the table name, goes through a single
+    shuffle instead of one per table. Whole numbers stay numbers, other keys go
+    as text. Raises ``KeyViolationError``."""
     parts = []
+    numeric = all(len(primary) == 1 and df.schema[primary[0]].dataType == LongType()
+                  for df, primary in tables.values() if primary)
     for name, (df, primary) in tables.items():
         if not primary:
             continue
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary])
-        parts.append(df.select(F.lit(name).alias("_table"), _key_text(primary).alias("key"),
+        key = F.col(primary[0]) if numeric else _key_text(primary)
+        parts.append(df.select(F.lit(name).alias("_table"), key.alias("key"),
                                any_null.alias("_null")))
     if not parts:
         return

@@ -2,13 +2,14 @@
 
 * Snapshots are partitioned by day; a rerun replaces only the days it lands
   (dynamic partition overwrite).
-* Whole tables are published only after their keys are checked.
+* Whole tables are written beside the live ones and take their place after all key checks.
 * History tables grow by loads, see ``bolsaflow.sources.loads``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from multiprocessing.pool import ThreadPool
@@ -95,43 +96,62 @@ def read_snapshot_day(source: DataFrame, day: dt.date, day_col: str = "_extracte
 
 # ---------------------------------------------------------------- published tables
 
+def _file_system(spark: SparkSession, path: str):
+    """The path as Spark's file layer knows it, and the file system that holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fails if it can't be."""
+    new, files = _file_system(spark, target)
+    files.mkdirs(new.getParent())
+    if not files.rename(_file_system(spark, source)[0], new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish_tables(tables: Mapping[str, tuple[DataFrame, Sequence[str], Sequence[Sequence[str]]]],
                    root: str, partition_by: Mapping[str, str] | None = None) -> DataFrame:
-    """Write each table whole to ``<root>/<name>`` after every key check passed.
+    """Put each table whole at ``<root>/<name>`` after every key check passed.
 
-    ``tables`` maps a name to (frame, primary key, unique keys). All frames are
-    persisted, all keys checked, and only then is the first folder replaced, so
-    a failed check leaves every earlier folder as it was. Returns table_name
-    and rows for each written table, counted from the written data.
+    ``tables`` maps a name to (frame, primary key, unique keys). All tables are first
+    written beside the live ones, to ``<root>_staged``, and their keys are checked there,
+    so a frame is computed once and a failed check or a stop leaves every live table as
+    it was. Then folders are renamed. The versions that were replaced stay in
+    ``<root>_earlier`` until someone removes them. Returns table_name and rows for each table.
     """
-    persisted = {name: df.persist() for name, (df, _, _) in tables.items()}
+    spark = next(iter(tables.values()))[0].sparkSession
+    run = uuid.uuid4().hex[:12]
+    staged = f"{root}_staged/{run}"
     try:
-        require_primary_keys({name: (persisted[name], primary) for name, (_, primary, _) in tables.items()})
-        for name, (_, _, unique) in tables.items():
-            if unique:
-                require_keys(persisted[name], name, (), unique)
-        for name, df in persisted.items():
-            writer = df.write.mode("overwrite")
+        written = {}
+        for name, (df, _, _) in tables.items():
+            writer = df.write
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(partition_by[name])
-            writer.parquet(f"{root}/{name}")
-    finally:
-        for df in persisted.values():
-            df.unpersist()
-    spark = next(iter(persisted.values())).sparkSession
-    counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name in tables]
+            writer.parquet(f"{staged}/{name}")
+            written[name] = spark.read.schema(df.schema).parquet(f"{staged}/{name}")
+        require_primary_keys({name: (written[name], primary) for name, (_, primary, _) in tables.items()})
+        for name, (_, _, unique) in tables.items():
+            if unique:
+                require_keys(written[name], name, (), unique)
+    except Exception:
+        path, files = _file_system(spark, staged)
+        files.delete(path, True)
+        raise
+    for name in tables:
+        live, files = _file_system(spark, f"{root}/{name}")
+        if files.exists(live):
+            _move(spark, f"{root}/{name}", f"{root}_earlier/{run}/{name}")
+        _move(spark, f"{staged}/{name}", f"{root}/{name}")
+    counts = [spark.read.schema(df.schema).parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name, (df, _, _) in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
 def publish_table(df: DataFrame, path: str, name: str, primary: Sequence[str] = (),
                   unique: Sequence[Sequence[str]] = ()) -> DataFrame:
-    """Check the keys of ``df``, replace the folder ``path`` with it and return
-    the written table."""
-    df = df.persist()
-    try:
-        require_keys(df, name, primary, unique)
-        df.write.mode("overwrite").parquet(path)
-    finally:
-        df.unpersist()
+    """Publish one table at ``path`` as ``publish_tables`` does and return it."""
+    root, _, folder = path.rstrip("/").rpartition("/")
+    publish_tables({folder: (df, primary, unique)}, root)
     return df.sparkSession.read.parquet(path)

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bolsaflow.operators.ids import number_sorted
+from bolsaflow.operators.keys import KeyViolationError
 from bolsaflow.plans.silver import number_by_day
 from bolsaflow.sources import loads, storage
 
@@ -86,3 +88,17 @@ def test_replaced_rows_leave_all_others_as_they_are(spark, scratch):
         after = {(r.ticker, r.extracted_date): (r.id, r.close) for r in loads.read_history(spark, path, schema).collect()}
         assert {key: after[key] for key in (("B", D1), ("A", D2))} == {key: before[key] for key in (("B", D1), ("A", D2))}
         assert len(after) == 4 and sorted(after[key] for key in (("A", D1), (None, D1))) == [(6, 2), (7, 2)]
+
+
+def test_a_failed_or_stopped_publication_leaves_the_live_tables(spark, scratch):
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "id long")
+    live = lambda: [sorted(r.id for r in spark.read.parquet(f"{scratch}/gold/{name}").collect()) for name in "ab"]
+    publish = lambda a, b: storage.publish_tables({"a": (a, ["id"], []), "b": (b, ["id"], [])}, scratch + "/gold")
+    assert {tuple(r) for r in publish(ids(1, 2), ids(5)).collect()} == {("a", 2), ("b", 1)}
+    with pytest.raises(KeyViolationError, match="b: id_repeated"):
+        publish(ids(3), ids(6, 6))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish(ids(3), ids(6).where(F.raise_error(F.lit("stopped on purpose")).cast("boolean")))
+    assert live() == [[1, 2], [5]]
+    publish(ids(3), ids())
+    assert live() == [[3], []]
