@@ -37,7 +37,7 @@ ENDS = ".,;:!?\n\x0b\x0c\r"
 MAX_STATES = 8_000_000
 
 #: Positions that one numpy step counts.
-STEP = 4_000_000
+STEP = 1_000_000
 
 
 def _lowered(text: Column) -> Column:
@@ -154,23 +154,14 @@ def _extended(coded: DataFrame, trie: Trie, size: int) -> DataFrame:
     shared = coded.sparkSession.sparkContext.broadcast(trie)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, length = [], 0
-
-        def summed() -> pa.RecordBatch:
-            keys, counts = _counted(np.concatenate(held), shared.value, size)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts.astype(np.int64))],
-                ["prefix", "word", "n"])
-
         for batch in batches:
             codes = batch.column("codes").flatten().to_numpy()
-            held.append(codes)
-            length += len(codes)
-            if length > STEP:
-                yield summed()
-                held, length = [], 0
-        if held:
-            yield summed()
+            for start in range(0, len(codes), STEP):
+                # The words after the last position belong to phrases that begin before it.
+                keys, counts = _counted(codes[start:start + STEP + size - 1], shared.value, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts.astype(np.int64))],
+                    ["prefix", "word", "n"])
 
     rows = coded.mapInArrow(counted, "prefix long, word long, n long")
     return rows.groupBy("prefix", "word").agg(F.sum("n").alias("n"))
