@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 #: Classes of characters. CONTRACTION_2 and _3 are apostrophes that begin 's or 're, by length.
 LETTER, NUMBER, OTHER, SPACE, BLANK, CONTRACTION_2, CONTRACTION_3, END = range(8)
@@ -51,7 +51,7 @@ ADDED_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x
                  (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 
 REMEMBERED = 400_000
-STEP_CHARS = 2_000_000
+STEP_CHARS = 1_000_000
 
 
 @functools.cache
@@ -159,11 +159,14 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [piece[i:i + 1] for i in range(len(piece))]
     if len(parts) > 200:
         return _merged_long(parts, ranks)
-    while len(parts) > 1:
-        best, at = min((ranks.get(a + b, sys.maxsize), i) for i, (a, b) in enumerate(itertools.pairwise(parts)))
-        if best == sys.maxsize:
-            break
+    pairs = [ranks.get(a + b, sys.maxsize) for a, b in itertools.pairwise(parts)]
+    while pairs and (best := min(pairs)) < sys.maxsize:
+        at = pairs.index(best)
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        for i in (at - 1, at):
+            if 0 <= i < len(pairs):
+                pairs[i] = ranks.get(parts[i] + parts[i + 1], sys.maxsize)
     return [ranks[part] for part in parts]
 
 
@@ -197,6 +200,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def steps(texts: Sequence[str]) -> Iterator[slice]:
+    """Runs of texts that are encoded at once: a bounded number of characters, or one text."""
+    first, chars = 0, 0
+    for at, text in enumerate(texts):
+        if at > first and chars + len(text) > STEP_CHARS:
+            yield slice(first, at)
+            first, chars = at, 0
+        chars += len(text)
+    if len(texts):
+        yield slice(first, len(texts))
+
+
 class Encoder:
     """Encodes batches of texts; remembers a bounded number of pieces."""
 
@@ -226,13 +241,8 @@ class Encoder:
 
     def encode(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its token ids and the byte at which each token ends."""
-        at = 0
-        while at < len(texts):
-            first, chars = at, 0
-            while at < len(texts) and (at == first or chars + len(texts[at]) <= STEP_CHARS):
-                chars += len(texts[at])
-                at += 1
-            yield from self._encode_step(texts[first:at])
+        for part in steps(texts):
+            yield from self._encode_step(texts[part])
 
     def _encode_step(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         joined = "\n".join([*texts, ""])
@@ -265,32 +275,46 @@ def read_tokens(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
-def encode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with the array columns ``token_ids`` and ``token_ends`` in place of the text."""
+def decoded_bytes(ids: np.ndarray, ends: np.ndarray, tokens: dict[int, bytes]) -> bytes:
+    """The bytes of the tokens; fails if they do not end where the encoder said they do."""
+    text = b"".join(map(tokens.__getitem__, ids.tolist()))
+    if len(text) != (ends[-1] if len(ends) else 0):
+        raise ValueError("token ids and token ends belong to different texts")
+    return text
+
+
+def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """``docs`` with the array columns ``token_ids`` and ``token_ends`` in place of the text.
+
+    With ``decoded``, the tokens are turned back to bytes in the same step, and the column
+    ``decoded`` takes the place of ``token_ends``.
+    """
     others = [name for name in docs.columns if name != text_col]
     source = docs.select(F.struct(*others).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
-    schema = (StructType().add(source.schema["row"]).add("token_ids", ArrayType(IntegerType()))
-              .add("token_ends", ArrayType(IntegerType())))
+    last = ("decoded", BinaryType()) if decoded else ("token_ends", ArrayType(IntegerType()))
+    schema = StructType().add(source.schema["row"]).add("token_ids", ArrayType(IntegerType())).add(*last)
+
+    def listed(found: Sequence[np.ndarray]) -> pa.ListArray:
+        starts = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        return pa.ListArray.from_arrays(starts, np.concatenate([np.array([], np.int32), *found]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(ranks_path)
         for batch in batches:
-            found = list(encoder.encode(batch.column("text").to_pylist()))
-            starts = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(starts, np.concatenate([np.array([], np.int32), *column]))
-                     for column in (list(zip(*found)) or [(), ()])]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *lists], names=schema.names)
+            texts = batch.column("text").to_pylist()
+            for part in steps(texts):
+                ids, ends = zip(*encoder.encode(texts[part]))
+                more = (pa.array([decoded_bytes(*pair, read_tokens(ranks_path)) for pair in zip(ids, ends)], pa.binary())
+                        if decoded else listed(ends))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(part.start, len(ids)), listed(ids), more], names=schema.names)
 
-    return source.mapInArrow(encoded, schema).select("row.*", "token_ids", "token_ends")
+    return source.mapInArrow(encoded, schema).select("row.*", "token_ids", last[0])
 
 
 def decode(ids: Column, ends: Column, ranks_path: str) -> Column:
-    """The bytes of the tokens; fails if they do not end where the encoder said they do."""
+    """The bytes of encoded texts."""
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        tokens = read_tokens(ranks_path)
-        texts = [b"".join(map(tokens.__getitem__, row.tolist())) for row in ids]
-        if any(len(text) != (stops[-1] if len(stops) else 0) for text, stops in zip(texts, ends)):
-            raise ValueError("token ids and token ends belong to different texts")
-        return pd.Series(texts)
+        return pd.Series([decoded_bytes(*pair, read_tokens(ranks_path)) for pair in zip(ids, ends)], dtype=object)
     return decoded(ids, ends)

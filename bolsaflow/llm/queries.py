@@ -94,11 +94,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    rows = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    rows = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks, decoded=True)
     return rows.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("token_ids"), F.col("token_ends"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

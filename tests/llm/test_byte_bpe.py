@@ -51,4 +51,6 @@ def test_encode_and_decode_tables(spark, path, library):
     for r in back.collect():
         text = texts[r.doc_id] or ""
         assert bytes(r.b) == text.encode() and r.token_ids == library.encode_ordinary(text) and r.row == 7
+    once = byte_bpe.encode(docs, path, decoded=True).collect()
+    assert {r.doc_id: bytes(r.decoded) for r in once} == {i: (text or "").encode() for i, text in enumerate(texts)}
     assert byte_bpe.encode(docs.limit(0), path).count() == 0
