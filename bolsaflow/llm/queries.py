@@ -85,8 +85,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learned from labelled ones."""
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", held_out(F.col("doc_id"), 4, 2).alias("held_out"))
-    labelled = docs.where("NOT held_out").join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    texts, toxic = toxicity.training_sample(labelled.withColumnRenamed("doc_id", "id"))
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 4, 2))
+    texts, toxic = toxicity.training_sample(docs, labels, "doc_id")
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), toxicity.fit(texts, toxic)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

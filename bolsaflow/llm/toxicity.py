@@ -26,8 +26,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts that training reads at most: of those not toxic, and of the toxic ones.
+#: Labelled texts that training reads at most: of those not toxic, and of the toxic ones; and
+#: the most characters that one of them may have.
 SAMPLE = (3_000, 1_500)
+SAMPLE_CHARS = 100_000
 
 WINDOW, STRIDE = 64, 48
 STATES, WORD_SIZE, CHAR_SIZE = 8, 8, 6
@@ -262,6 +264,7 @@ def fit(texts: Sequence[str], toxic: np.ndarray, turns: int = 8, batch: int = 20
     weights = word_weights(texts, toxic)
     network, rng = Network(weights, stem_clues(texts, toxic)), np.random.default_rng(5)
     if not 0 < toxic.sum() < len(toxic):
+        network.p["out"][:] = 0
         return network
     codes: dict[str, int] = {}
     coded_texts = [np.array([codes.setdefault(word, len(codes)) for word in text.lower().split()], np.int64)
@@ -295,13 +298,20 @@ def fit(texts: Sequence[str], toxic: np.ndarray, turns: int = 8, batch: int = 20
     return network
 
 
-def training_sample(labelled: DataFrame, sizes: Sequence[int] = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Different texts of each kind; ``labelled`` has ``id``, ``text`` and ``toxic``."""
-    kinds = [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(size)
-             .select(F.coalesce("text", F.lit("")).alias("text"), F.lit(kind).alias("toxic"))
-             .dropDuplicates(["text"]) for kind, size in enumerate(sizes)]
-    rows = [row for kind in kinds for row in kind.collect()]
-    return [row.text for row in rows], np.array([row.toxic for row in rows], np.int64)
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str,
+                    sizes: Sequence[int] = SAMPLE) -> tuple[list[str], np.ndarray]:
+    """Different texts of each kind from ``docs`` (``text``), as marked by ``labels`` (``toxic``).
+
+    Ids are drawn from the labels alone, and only their texts are read. A text longer than
+    ``SAMPLE_CHARS`` is not learned from, which bounds what reaches the driver.
+    """
+    drawn = [labels.where(F.col("toxic") == kind).select(id_col, F.lit(kind).alias("kind"))
+             .orderBy(F.xxhash64(id_col), id_col).limit(size) for kind, size in enumerate(sizes)]
+    text = F.coalesce("text", F.lit(""))
+    rows = (docs.select(id_col, text.alias("text")).where(F.length(text) <= SAMPLE_CHARS)
+            .join(F.broadcast(drawn[0].unionByName(drawn[1])), id_col).select("text", "kind").distinct().collect())
+    rows.sort(key=lambda row: (row.kind, row.text))
+    return [row.text for row in rows], np.array([row.kind for row in rows], np.int64)
 
 
 def toxicity(text: Column, network: Network) -> Column:

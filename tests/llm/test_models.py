@@ -57,3 +57,21 @@ def test_windows_cover_every_word():
     for count in (0, 1, 16, 64, 65, 112, 113, 1000):
         covered = {w for first in toxicity.windows_of(count) for w in range(first, min(first + toxicity.WINDOW, count))}
         assert covered == set(range(count))
+
+
+def test_toxicity_sample_is_drawn_from_the_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 50}", 0) for i in range(100)] + [(100, None, 0), (101, "x" * 200_000, 0)],
+                                 "doc_id int, text string, kind int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(102)] + [(500, 1), (501, None)], "doc_id int, toxic int")
+    texts, toxic = toxicity.training_sample(docs, labels, "doc_id")
+    assert sorted(zip(texts, toxic.tolist())) == sorted([(f"text {i}", i % 2) for i in range(50)] + [("", 0)])
+    assert len(toxicity.training_sample(docs, labels, "doc_id", (5, 3))[0]) <= 8
+    assert toxicity.training_sample(docs.limit(0), labels, "doc_id")[0] == []
+
+
+def test_toxicity_without_one_kind_scores_all_texts_alike(spark):
+    docs = spark.createDataFrame([("some words here", 1), ("", 2), (None, 3)], "text string, score int")
+    for labels in (np.zeros(2, int), np.ones(2, int), np.array([], int)):
+        network = toxicity.fit(["one text", "and another"][:len(labels)], labels)
+        assert docs.select(toxicity.toxicity("text", network).alias("s")).distinct().count() == 1
+        assert docs.limit(0).select(toxicity.toxicity("text", network)).count() == 0
