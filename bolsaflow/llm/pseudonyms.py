@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: An even number, so that both halves of a value end where they began.
@@ -42,9 +42,11 @@ class Kind:
     tail: str = "$"
 
 
-#: Formats in the order in which they are tried at one place of a text.
+#: Formats in the order in which they are tried at one place of a text. Groups that repeat
+#: without bound are possessive: others take a stack frame for each turn.
 KINDS = (
-    Kind("email", r"(?<![\w.+%-])[\w.+%-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", tail=r"\.[A-Za-z]+$"),
+    Kind("email", r"(?<![\w.+%-])[\w.+%-]+@(?=[A-Za-z0-9.-]*\.[A-Za-z]{2})"
+                  r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", tail=r"\.[A-Za-z]+$"),
     Kind("credential", rf"(?i)(?<![a-z]){NAMES}(?-i)\s*[=:]\s*(?:\"[^\s\"]{{8,}}\"|'[^\s']{{8,}}')",
          head=r"^[^\"']*[\"']", tail=r".$"),
     Kind("ip", rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"),
@@ -63,9 +65,9 @@ ANY_KIND = "|".join(f"(?:{kind.pattern})" for kind in KINDS)
 MAY_HOLD = r"[0-9@]|[=:]\s*[\"']"
 
 
-def _noise(key: str, step: Column, at: Column, other: Column) -> Column:
+def _noise(key: Column, step: Column, at: Column, other: Column) -> Column:
     """A keyed 60-bit number that depends on a round, a place and the other half."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), at.cast("string"), other), 256)
+    digest = F.sha2(F.concat_ws("|", key, step.cast("string"), at.cast("string"), other), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
@@ -79,22 +81,28 @@ def _shifted(char: Column, by: Column) -> Column:
             .otherwise(char))
 
 
-def permuted(value: Column, key: str) -> Column:
+def permuted(value: Column, key: Column) -> Column:
     """A keyed permutation of the strings that have the value's format."""
     half = F.floor(F.length(value) / 2).cast("int")
-    start = F.struct(F.substr(value, F.lit(1), half).alias("left"),
-                     F.substr(value, half + 1).alias("right"))
+
+    def halves(left: Column, right: Column) -> Column:
+        """Both halves, with a digest of the second that stands for it at every place of the first."""
+        bound = F.transform(F.array(right), lambda text: F.struct(
+            left.alias("left"), text.alias("right"), F.sha2(text, 256).alias("digest")))
+        return bound[0]
+
+    start = halves(F.substr(value, F.lit(1), half), F.substr(value, half + 1))
 
     def turn(acc: Column, step: Column) -> Column:
         moved = F.transform(F.split(acc["left"], ""), lambda char, at: _shifted(
-            char, _noise(key, step, at, acc["right"])))
-        return F.struct(acc["right"].alias("left"), F.array_join(moved, "").alias("right"))
+            char, _noise(key, step, at, acc["digest"])))
+        return halves(acc["right"], F.array_join(moved, ""))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn,
                        lambda acc: F.concat(acc["left"], acc["right"]))
 
 
-def permuted_bits(value: Column, key: str, half_bits: int) -> Column:
+def permuted_bits(value: Column, key: Column, half_bits: int) -> Column:
     """A keyed permutation of the whole numbers below ``2 ** (2 * half_bits)``."""
     size = 1 << half_bits
     start = F.struct(F.floor(value / size).cast("long").alias("left"),
@@ -119,13 +127,13 @@ def _check_digit(body: Column) -> Column:
                        lambda acc: F.pmod(-acc, F.lit(10)).cast("string"))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     body = permuted(F.substr(value, F.lit(1), F.length(value) - 1), key)
     valid = F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
     return F.when(valid, F.concat(body, _check_digit(body))).otherwise(value)
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"),
                          lambda acc, octet: acc * 256 + octet.cast("long"))
     return F.aggregate(
@@ -137,7 +145,7 @@ def _ip(value: Column, key: str) -> Column:
         lambda acc: acc["out"])
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     def moved(form: str) -> tuple[Column, Column]:
         day = F.try_to_timestamp(value, F.lit(form)).cast("date")
         days = permuted_bits(F.date_diff(day, F.expr(DAY_ZERO)), key, 8).cast("int")
@@ -155,7 +163,7 @@ def _date(value: Column, key: str) -> Column:
 SPECIAL = {"card": _card, "ip": _ip, "date": _date}
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of one value that a pattern has found, or the value if it is not valid."""
     out = F.when(F.lit(False), found)
     for kind in KINDS:
@@ -166,14 +174,25 @@ def pseudonym(found: Column, key: str) -> Column:
     return out.otherwise(found)
 
 
+def _secret(spark: SparkSession, key: str) -> Column:
+    """The key as a value that is only read while a query runs, so that no plan or log shows it."""
+    return spark.createDataFrame([(key,)], "secret string").scalar()
+
+
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in the text replaced; its columns and their order stay."""
+    """``docs`` with personal data in the text replaced; its columns and their order stay.
+
+    Whoever knows ``key`` can reverse the pseudonyms, so it must be secret and not empty.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     names = docs.columns
-    text = F.col("text")
-    found = docs.select(F.struct(*names).alias("row"), F.col(text_col).alias("text")).withColumn(
+    text, secret = F.col("text"), F.col("secret")
+    found = docs.select(F.struct(*names).alias("row"), F.col(text_col).alias("text"),
+                        _secret(docs.sparkSession, key).alias("secret")).withColumn(
         "found", F.when(text.rlike(MAY_HOLD), F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0))))
     renamed = found.withColumn("renamed", F.when(
-        F.size("found") > 0, F.transform("found", lambda value: pseudonym(value, key))))
+        F.size("found") > 0, F.transform("found", lambda value: pseudonym(value, secret))))
     woven = F.array_join(F.zip_with(
         F.split(text, ANY_KIND, -1), F.col("renamed"),
         lambda between, value: F.concat(between, F.coalesce(value, F.lit("")))), "")

@@ -7,6 +7,7 @@ Every function takes a session and the folder that holds ``documents``, ``labels
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from bolsaflow.llm import (byte_bpe, exact_copies, packing, phrases, pseudonyms,
 from bolsaflow.llm.tables import read_table, stored
 from bolsaflow.llm.token_counts import token_count
 
-#: Session setting that holds the secret of the pseudonyms; set it to link several runs.
-KEY_SETTING = "spark.bolsaflow.pseudonymKey"
+#: Session setting that holds the secret of the pseudonyms; set it to link several runs. Spark
+#: hides settings with this word in its logs.
+KEY_SETTING = "spark.bolsaflow.pseudonymSecret"
 
 SHINGLE, MAX_BITS = 3, 2
 SEQUENCE_TOKENS, END_TOKEN = 2048, 1
@@ -32,7 +34,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "unset")
+    """The secret from the session, or a new random one that nobody can use to reverse the result."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def exact_copy_ledger(spark: SparkSession, folder: str) -> DataFrame:

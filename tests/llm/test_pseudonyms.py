@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+import pytest
+
 from bolsaflow.llm.pseudonyms import pseudonymize
 
 KEEP = ["released 4.0.1 on page 12", "order 1234567890123456", "at 999.1.2.3", "", "on 2021-13-45",
@@ -54,3 +56,21 @@ def test_different_values_stay_different_and_the_key_matters(spark):
 
 def test_empty_table(spark):
     assert pseudonymize(spark.createDataFrame([], "doc_id long, text string"), "k").count() == 0
+
+
+def test_long_addresses_and_texts(spark):
+    address = "x@" + "a." * 50_000 + "com"
+    texts = [address, "y" * 300_000 + " 10.1.2.3", "to a@b.com. Then", "@" * 20_000, "a.b@c..com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pseudonymize(docs, "k").collect()}
+    assert got[0] != address and len(got[0]) == len(address) and got[0].endswith(".com")
+    assert got[1] != texts[1] and re.fullmatch(r"to \w@\w\.com\. Then", got[2])
+    assert got[3] == texts[3] and got[4] == texts[4]
+
+
+def test_the_key_is_needed_and_stays_out_of_the_plan(spark):
+    docs = spark.createDataFrame([(1, "a@b.org")], "doc_id long, text string")
+    plan = pseudonymize(docs, "made-up-key")._jdf.queryExecution()
+    assert "made-up-key" not in plan.toString() + plan.optimizedPlan().toJSON()
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonymize(docs, "")
