@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolsaflow.functions.dates import day_column, day_filter
+from bolsaflow.operators.relational import broadcast_if_small
 from bolsaflow.plans import calendar as cal
-from bolsaflow.plans import gold, portfolios, readiness, reports, restatements, silver, stocks
+from bolsaflow.plans import gold, linked, portfolios, readiness, reports, restatements, silver, stocks
 from bolsaflow.schemas import (
     BRONZE_FUNDAMENTALS,
     BRONZE_QUOTES,
@@ -353,6 +354,15 @@ def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(cleaned.schema).parquet(path + "/trades").select(*cleaned.columns)
 
 
+def price_all_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Value every usable trade at its ticker's latest price up to the trade's day."""
+    src = Landed(spark, folder)
+    cleaned = portfolios.clean_trades(silver.number_trades(src.trades), src.fund, src.quotes)
+    asked = portfolios.clean_trades(src.trades.withColumn("id", F.lit(None)), src.fund, src.quotes)
+    return portfolios.price_trades(cleaned, asked.select("ticker", F.col("data_movimentacao").alias("day")),
+                                   portfolios.daily_prices(src.fund, src.quotes))
+
+
 def holding_cost_basis(spark: SparkSession, folder: str) -> DataFrame:
     """Average price paid and result of sales per user and ticker."""
     return portfolios.cost_basis(Landed(spark, folder).priced(True))
@@ -552,6 +562,22 @@ def fact_negociacoes(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_one(spark, "fact_negociacoes", gold.fact_negociacoes(priced, src.dim_tipo))
 
 
+def linked_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock versions, the users and both facts with keys that lead to them; return
+    every trade with its user key and the stock as it was on the trade's day."""
+    src, root = Landed(spark, folder), job_folder(spark, "linked_facts") + "/gold"
+    versions = storage.publish_table(linked.numbered_versions(src.quotes), f"{root}/dim_acoes_versoes",
+                                     "dim_acoes_versoes", primary=["id"])
+    people = storage.publish_table(gold.dim_usuarios(src.users), f"{root}/dim_usuarios", "dim_usuarios", primary=["id"])
+    asked = silver.type_trades(src.trades).select("ticker", F.col("data_movimentacao").alias("day"))
+    trades = linked.linked_trades(src.trades_silver, asked, linked.user_keys(src.users, people), versions)
+    indicators = linked.linked_indicators(src.fund_history, silver.conform_quotes(src.quotes), src.feed_calendar, versions)
+    storage.publish_tables({"fact_negociacoes": (trades, ["id"], []), "fact_indicadores": (indicators, ["id"], [])}, root)
+    stock = versions.select(F.col("id").alias("stock_id"), "name", "sector", "type")
+    return spark.read.parquet(f"{root}/fact_negociacoes").join(broadcast_if_small(stock), "stock_id", "left").select(
+        *trades.columns, "name", "sector", "type")
+
+
 def gold_tables(src: Landed, calendar: DataFrame, indicators_written: DataFrame | None = None):
     """The seven gold tables as (frame, primary key, unique keys)."""
     ind = indicators_written if indicators_written is not None else gold.fact_indicadores(src.indicators)
