@@ -66,6 +66,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Word windows are compared by 64-bit hashes. Most texts repeat no window, which a
     pass over a hash set shows; only the others sort theirs to bring equal ones together.
     Each step is a column of its own because a lambda reads the column of the step before.
+    The measurements leave as a generated row: the optimizer moves a reader's filter no further
+    down, where it would repeat every step inside the next one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(
@@ -101,7 +103,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             (acc["total"] + F.least(F.lit(WINDOW), at - acc["last"])).alias("total")),
         lambda acc: acc["total"])
     measured = found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
-    return measured.select("id", *(F.col(name).cast("long").alias(name) for name in MEASURES))
+    return measured.select("id", F.inline(F.array(F.struct(*(
+        F.col(name).cast("long").alias(name) for name in MEASURES)))))
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,13 +140,7 @@ def ablation(rows: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", policy: str = "v1") -> DataFrame:
-    """``docs`` without the documents that the policy rejects, all columns kept.
-
-    The row number is there for the optimizer, which moves no filter below such a column.
-    Moved down, the filter would repeat every step of the measurements inside the next one.
-    """
+    """``docs`` without the documents that the policy rejects, all columns kept."""
     names = docs.columns
     whole = docs.select(F.struct(*names).alias("row"), F.col(text_col).alias("text"))
-    judged = ledger(whole, "row", "text").select(
-        "id", (~rejected(policy)).alias("kept"), F.monotonically_increasing_id().alias("number"))
-    return judged.where("kept AND number >= 0").select("id.*")
+    return ledger(whole, "row", "text").where(~rejected(policy)).select("id.*")

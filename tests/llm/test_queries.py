@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from bolsaflow.llm import queries
 
@@ -79,3 +82,50 @@ def test_judged_pages(spark, folder):
     got = queries.judged_pages(spark, folder).select("page_id", "host", "path", "rule", "verdict").collect()
     assert Counter(tuple(row)[:4] for row in got) == Counter((page["page_id"], *judged(page["url"])) for page in pages)
     assert all(row.verdict == rules[row.rule] if row.rule else row.verdict in ("allow", "block") for row in got)
+
+
+def measured(text: str) -> tuple:
+    """Words, their characters, symbols, repeated lines and words in repeated windows."""
+    words = WORD.findall(text)
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    times = Counter(windows)
+    covered = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            len(lines) - len(set(lines)), len(covered))
+
+
+def test_quality_ledger_and_filters_on_it(spark, folder):
+    expected = Counter()
+    for doc, text in documents(folder):
+        found = measured(text)
+        expected[doc, *found, found[0] < 20 or 100 * found[4] > 30 * found[0]] += 1
+    ledger = queries.quality_ledger(spark, folder)
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed"
+    assert counted(ledger, columns) == expected
+    failed = Counter({row: n for row, n in expected.items() if row[-1]})
+    assert counted(ledger.where("base_failed AND NOT kept AND n_words >= 0"), columns) == failed
+    assert ledger.where("base_failed AND kept").count() == 0
+
+
+def test_scores_name_the_held_out_documents(spark, small):
+    for scores, parts, part, limit in ((queries.quality_scores, 3, 1, 0.5), (queries.toxicity_scores, 4, 2, 0.3)):
+        rows = scores(spark, small).select("doc_id", "held_out", "score", "predicted").collect()
+        assert Counter(row.doc_id for row in rows) == Counter(doc for doc, _ in documents(small))
+        for row in rows:
+            assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % parts == part)
+            assert 0 <= row.score <= 1 and row.predicted == int(row.score >= limit)
+
+
+def test_token_queries_equal_the_tokenizer(spark, folder, tokenizers):
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    ids = {}
+    for doc, text in documents(folder):
+        ids.setdefault(doc, []).append(tokenizer.encode(text, add_special_tokens=False).ids)
+    expected = Counter((doc, len(found), len(found) > 512) for doc, each in ids.items() for found in each)
+    assert counted(queries.token_lengths(spark, folder), "doc_id n_tokens over_limit") == expected
+    pieces = queries.packed_sequences(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(found) + 1 for each in ids.values() for found in each)
+    for piece in pieces:
+        parts = [[*found, 1][piece.start:piece.start + piece.length] for found in ids[piece.doc_id]]
+        assert piece.ids_crc32 in [zlib.crc32(np.array(part, "<u4").tobytes()) for part in parts]
