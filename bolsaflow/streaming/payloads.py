@@ -5,7 +5,8 @@ Each micro-batch writes, into folders of its own, a record of every fetch it rec
 snapshot picks, per (url, snapshot_day), the latest recorded fetch and shows its rows. A
 later fetch therefore replaces an earlier one whichever micro-batch brought them and even
 if it has no rows, and a payload that can't be read fails the snapshot only while no later
-fetch has replaced it.
+fetch has replaced it. A stream with a new checkpoint adds to what earlier ones wrote; payloads
+that it reads once more count once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from bolsaflow.operators.relational import latest_per_key
 from bolsaflow.schemas import BRONZE_FUNDAMENTALS, BRONZE_QUOTES, names
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
+from bolsaflow.streaming.batches import own_folder
 
 FETCHES = StructType([
     StructField("url", StringType()), StructField("snapshot_day", DateType()),
@@ -45,7 +47,7 @@ def write_payloads(batch: DataFrame, kind: str, output: str, batch_id: int) -> N
     """Write a micro-batch's fetches and rows. It overwrites the batch's own folders, so a
     replayed batch changes nothing."""
     id_col, _, parse, _ = KINDS[kind]
-    own = f"batch_id={batch_id:010d}"
+    own = own_folder(batch, batch_id)
     batch.select("url", "snapshot_day", "fetched_at", F.col(id_col).alias("payload_id")).write.mode(
         "overwrite").parquet(f"{output}/fetches/{own}")
     rows = parse(batch, latest_only=False, keep_id=True, strict=False).withColumnRenamed(id_col, "payload_id")
@@ -80,9 +82,11 @@ def current_payload_rows(spark: SparkSession, kind: str, output: str) -> DataFra
     its latest fetch (ties: larger payload id). Fails if such a fetch can't be read."""
     schema = KINDS[kind][3]
     fetches = spark.read.schema(FETCHES).parquet(output + "/fetches")
-    winners = latest_per_key(fetches, ["url", "snapshot_day"], ["fetched_at"], "payload_id")
+    source = ["payload_id", "stream", "batch_id"]
+    winners = latest_per_key(fetches.withColumn("source", F.struct(*source)), ["url", "snapshot_day"],
+                             ["fetched_at"], "source").select("url", "_winner.*")
     parsed = StructType([StructField("payload_id", LongType()), *schema.fields, StructField("_problem", StringType())])
-    rows = spark.read.schema(parsed).parquet(output + "/rows").join(winners, F.col("payload_id") == F.col("_winner"))
+    rows = spark.read.schema(parsed).parquet(output + "/rows").join(winners, source)
     # The url comes from the winners alone, so the check can't run before the others are gone.
     message = F.concat("_problem", F.lit(": payload "), F.col("payload_id").cast("string"), F.lit(" of "),
                        F.coalesce("url", F.lit("no url")))

@@ -4,7 +4,8 @@ Each micro-batch is priced exactly as the trade fact prices trades (date key,
 indicator row of the same ticker and date key, type key, signed quantity and
 value). Ids continue from the largest id stored by other micro-batches, and
 each micro-batch writes only its own folder, so restarts never lose or repeat
-a trade.
+a trade. A stream with a new checkpoint adds to what earlier ones wrote. It prices all that lies
+in its landing folder, so give it a folder of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from bolsaflow.operators.ids import high_water_mark
 from bolsaflow.plans import gold, silver
 from bolsaflow.schemas import FACT_NEGOCIACOES, SHEET_TRADES, names
 from bolsaflow.sources.storage import read_or_none
+from bolsaflow.streaming.batches import own_folder, stream_id
 
 
 def priced_trade_rows(trades: DataFrame, indicators: DataFrame, calendar: DataFrame,
@@ -32,7 +34,7 @@ def stream_trade_pricing(spark: SparkSession, landing: str, output: str, checkpo
                          files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start a stream pricing trade rows landing in ``landing`` into ``output``
-    (one folder per micro-batch, ``batch_id=<id>``)."""
+    (one folder per micro-batch)."""
     reader = spark.readStream.schema(SHEET_TRADES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,9 +44,10 @@ def stream_trade_pricing(spark: SparkSession, landing: str, output: str, checkpo
         stored = read_or_none(spark, output)
         start = 0
         if stored is not None:
-            start = high_water_mark(stored.where(F.col("batch_id") != F.lit(batch_id)))
+            start = high_water_mark(stored.where(
+                (F.col("stream") != stream_id(batch)) | (F.col("batch_id") != batch_id)))
         rows = priced_trade_rows(batch, indicators, calendar, dim_tipo_rows, start)
-        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id:010d}")
+        rows.write.mode("overwrite").parquet(f"{output}/{own_folder(batch, batch_id)}")
 
     writer = source.writeStream.foreachBatch(price_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -112,3 +112,23 @@ def test_trade_pricing_stream_equals_trade_fact(spark, small, scratch):
     want = gold.fact_negociacoes(gold.priced_trades(src.trades_silver, indicators, calendar), types)
     assert rows(got, drop=("id", "acao_id")) == rows(want, drop=("id", "acao_id"))
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_new_checkpoints_lose_and_double_nothing(spark, small, scratch):
+    src = Landed(spark, small)
+    for checkpoint in ("first", "second"):
+        drip([src.docs] if checkpoint == "first" else [src.docs.limit(0)], scratch + "/docs",
+             lambda: payloads.stream_payloads(spark, "docs", scratch + "/docs", scratch + "/out",
+                                              f"{scratch}/docs-{checkpoint}"))
+    assert rows(payloads.current_payload_rows(spark, "docs", scratch + "/out")) == rows(parse_quote_docs(src.docs))
+
+    indicators = gold.fact_indicadores(src.indicators).checkpoint()
+    calendar = cal.build_calendar(spark, src.feed_days).checkpoint()
+    bucket = F.pmod(F.xxhash64("usuario_id", "_row"), F.lit(2))
+    for part in (0, 1):
+        drip([src.trades.where(bucket == part)], f"{scratch}/trades-{part}",
+             lambda: pricing.stream_trade_pricing(spark, f"{scratch}/trades-{part}", scratch + "/priced",
+                                                  f"{scratch}/trades-checkpoint-{part}", indicators, calendar,
+                                                  src.dim_tipo))
+    ids = sorted(row.id for row in pricing.read_priced(spark, scratch + "/priced").select("id").collect())
+    assert ids == list(range(1, src.trades.count() + 1))
