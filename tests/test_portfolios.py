@@ -1,6 +1,7 @@
 """Portfolio jobs on small rows made up for the tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -41,6 +42,51 @@ def test_sales_without_shares_and_rows_that_do_not_count(spark):
     assert got["D"][2:] == (3, 0, 0.0)
 
 
+def costed(rows):
+    """Cost basis of each pair by one pass over its trades."""
+    found = {}
+    for user, ticker, _, _, quantity, price, value, side in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        pair = found.setdefault((user, ticker), dict.fromkeys(
+            ("bought", "paid", "sold", "uncovered", "result", "held", "cost"), 0))
+        if side == "compra":
+            for name, more in (("bought", quantity), ("held", quantity), ("paid", value), ("cost", value)):
+                pair[name] += more
+            continue
+        covered = min(quantity, pair["held"])
+        pair["uncovered"] += quantity - covered
+        if covered:
+            average = pair["cost"] / pair["held"]
+            pair["sold"] += covered
+            pair["result"] += covered * (price - average)
+            pair["held"] -= covered
+            pair["cost"] = pair["held"] * average
+    return found
+
+
+def test_pairs_shared_by_several_tasks(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(3000):
+        user, ticker = (1, "HOT") if i % 3 else (draw.randrange(3), draw.choice("AB"))
+        quantity, price = draw.randrange(1, 50), draw.randrange(100, 900) / 100
+        rows.append((user, ticker, dt.date(2025, 1, draw.randrange(1, 29)), i, quantity, price, price * quantity,
+                     draw.choice(("compra", "venda"))))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = cost_basis(spark.createDataFrame(rows, PRICED)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    expected = costed(rows)
+    assert len(got) == len(expected)
+    for row in got:
+        pair = expected[row.usuario_id, row.ticker]
+        assert (row.bought, row.sold, row.uncovered) == (pair["bought"], pair["sold"], pair["uncovered"])
+        assert row.average_price == pytest.approx(pair["paid"] / pair["bought"])
+        assert row.realised_result == pytest.approx(pair["result"])
+
+
 def test_no_trades_give_no_rows(spark):
     assert costs(spark, []) == {}
 
