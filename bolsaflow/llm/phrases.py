@@ -9,8 +9,10 @@ counts the word that follows each accepting state. The counts of all tasks are s
 Candidates of the next length are taken from the texts, because joining all known phrases with
 each other would give far more of them than any text holds.
 
-The trie is broadcast only while words and phrases together are at most ``MAX_STATES``. Beyond
-that, phrases are counted by an ordinary shuffle, which has no bound and gives the same rows.
+The trie passes through the driver, so it is used only while words and phrases together are at
+most ``MAX_STATES``. From the level that exceeds this, phrases are counted as texts. A bitmap of
+fixed size then tells which shorter phrases may be frequent; those that it lets through by chance
+are counted like others and dropped, so both ways give the same rows.
 
 A NULL text is empty and a NULL language is ``und``. Repeated rows count again, NULL ids are
 ordinary rows, an empty table gives no phrases, and other columns are ignored.
@@ -19,9 +21,12 @@ ordinary rows, an empty table gives no phrases, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +38,14 @@ LONGEST = 4
 #: Characters that end a piece; no phrase reaches over them. Words end at spaces and tabs too.
 ENDS = ".,;:!?\n\x0b\x0c\r"
 
-#: Most words and phrases that a broadcast trie may hold, 12 bytes each and some free places.
-MAX_STATES = 8_000_000
+#: Most words and phrases that a broadcast trie may hold. The driver holds their texts and states.
+MAX_STATES = 50_000
+
+#: Places in the bitmap of frequent phrases (16 MB), and the numbers that spread phrases over it.
+PLACES, FACTOR, MODULUS = 1 << 27, 1_000_003, (1 << 31) - 1
+
+#: Texts that are cut into words together, and about the most bytes of them at once.
+TEXTS, TEXT_BYTES = 500, 1_000_000
 
 #: Positions that one numpy step counts.
 STEP = 1_000_000
@@ -48,10 +59,6 @@ def _language(lang: Column) -> Column:
     return F.coalesce(lang, F.lit("und"))
 
 
-def _words(text: Column, ends: str) -> Column:
-    return F.filter(F.split(text, f"[ \t{ends}]+"), lambda word: word != "")
-
-
 class Trie:
     """A double-array trie over numbered words: state ``s`` goes to ``base[s] + word`` if that
     place names ``s`` as its parent. State 0 is dead and 1 is the root; ``ids`` numbers phrases.
@@ -173,46 +180,88 @@ def _numbered(rows: DataFrame, start: int) -> DataFrame:
     return rows.withColumn("id", (F.row_number().over(order) + start).cast("long"))
 
 
-def counted_by_trie(docs: DataFrame, words: DataFrame, least: int, max_states: int) -> DataFrame | None:
-    """Frequent phrases of two words or more: ``lang, phrase, n``; None if the trie grows too large."""
-    known = words.count()
+def counted_by_trie(docs: DataFrame, words: DataFrame, least: int, max_states: int) -> list[DataFrame]:
+    """Frequent phrases of two words, three words and so on, each as ``lang, phrase, n``. The list
+    ends early, with the level that the trie has no room for."""
+    known, found = words.count(), []
     if known > max_states:
-        return None
+        return found
     level = words = stored(_numbered(words, 0), "frequent-words")
     coded, trie = _coded(docs, words), Trie(known)
-    states, found = np.arange(known) + 2, []
+    states = np.arange(known) + 2
     for size in range(2, LONGEST + 1):
         new = stored(_extended(coded, trie, size).where(F.col("n") >= least), f"phrases-{size}")
-        count = new.count()
-        if known + count > max_states:
-            return None
-        before = known - len(states)
-        new = stored(_numbered(new, known), f"numbered-phrases-{size}")
+        count, before = new.count(), known - len(states)
+        last = size == LONGEST or known + count > max_states
+        if not last:
+            new = stored(_numbered(new, known), f"numbered-phrases-{size}")
         texts = new.join(level.select(F.col("id").alias("prefix"), "lang", F.col("phrase").alias("start")), "prefix").join(
             words.select(F.col("id").alias("word"), F.col("phrase").alias("last")), "word")
-        level = stored(texts.select("lang", F.concat_ws(" ", "start", "last").alias("phrase"), "n", "id"), f"phrase-texts-{size}")
-        found.append(level)
-        if size < LONGEST:
-            rows = new.select("prefix", "word", "id").toPandas().sort_values("id")
-            parents, last = states[rows["prefix"].to_numpy() - before - 1], rows["word"].to_numpy()
-            trie.add(parents, last, rows["id"].to_numpy())
-            states, known = trie.step(parents, last), known + count
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.select("lang", "phrase", "n")
-
-
-def counted_by_shuffle(docs: DataFrame, least: int) -> DataFrame:
-    """Frequent phrases of two words or more, each occurrence counted by its text."""
-    pieces = docs.select(_language(F.col("lang")).alias("lang"),
-                         F.explode(F.split(_lowered(F.col("text")), f"[{ENDS}]")).alias("piece"))
-    words = pieces.select("lang", _words(F.col("piece"), "").alias("words")).where(F.size("words") > 1)
-    sized = words.select("lang", "words", F.explode(F.sequence(F.lit(2), F.least(F.size("words"), F.lit(LONGEST)))).alias("size"))
-    phrases = sized.select("lang", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("words") - F.col("size") + 1),
-        lambda at: F.array_join(F.slice("words", at, F.col("size")), " "))).alias("phrase"))
-    return phrases.groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+        level = stored(texts.select("lang", F.concat_ws(" ", "start", "last").alias("phrase"), "n",
+                                    *([] if last else ["id"])), f"phrase-texts-{size}")
+        found.append(level.select("lang", "phrase", "n"))
+        if last:
+            break
+        rows = new.select("prefix", "word", "id").toPandas().sort_values("id")
+        parents, ends = states[rows["prefix"].to_numpy() - before - 1], rows["word"].to_numpy()
+        trie.add(parents, ends, rows["id"].to_numpy())
+        states, known = trie.step(parents, ends), known + count
+    return found
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bit for the place of every phrase, 64 in a number."""
+    place = F.aggregate(F.split("phrase", " "), F.crc32("lang"),
+                        lambda so_far, word: (so_far * FACTOR + F.crc32(word)) % MODULUS) % PLACES
+    bits = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
+    found = np.zeros(PLACES // 64, np.int64)
+    found[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return found
+
+
+def _phrases(text: bytes, lang: int, size: int, shorter: np.ndarray | None) -> pa.Table:
+    """Phrases of ``size`` words with their counts, but none that holds a phrase missing in ``shorter``."""
+    words = pc.split_pattern(pa.array([text], pa.binary()), b" ").values
+    words = words.filter(pc.not_equal(words, b"")).dictionary_encode()
+    known, codes = words.dictionary, words.indices.to_numpy()
+    wanted = np.array([word != b"\n" for word in known.to_pylist()], bool)[codes]
+    if shorter is not None:
+        hashes = np.array([crc32(word) for word in known.to_pylist()], np.int64)[codes]
+        inside, place = wanted, np.full(len(codes), lang, np.int64)
+        for offset in range(size - 1):
+            place = (place * FACTOR + np.append(hashes[offset:], np.zeros(offset, np.int64))) % MODULUS
+            wanted = wanted & np.append(inside[offset:], np.zeros(offset, bool))
+        place %= PLACES
+        wanted &= shorter[place >> 6] >> (place & 63) & 1 == 1
+        wanted &= np.append(wanted[1:], False)
+    at = np.flatnonzero(wanted)
+    parts = [known.take(pa.array(codes[at + offset])) for offset in range(size)]
+    found = pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
+    return pa.table({"phrase": found.cast(pa.string())}).group_by("phrase", use_threads=False).aggregate([([], "count_all")])
+
+
+def counted_by_text(docs: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
+    """``lang, phrase, n`` for the phrases of ``size`` words. With ``shorter``, the frequent phrases
+    of one word less, most phrases that can't be frequent are left out."""
+    bitmap = None if shorter is None else docs.sparkSession.sparkContext.broadcast(_bitmap(shorter))
+    table = bytes(10 if chr(c) in ENDS else 32 if c == 9 else c for c in range(256)).lower()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(row, TEXTS) for whole in batches for row in range(0, whole.num_rows, TEXTS)):
+            for lang in batch.column("lang").unique():
+                texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
+                text, start = "\n".join(texts).encode().translate(table), 0
+                while start < len(text):
+                    stop = text.find(b"\n", start + TEXT_BYTES) % (len(text) + 1)
+                    found = _phrases(text[start:stop].replace(b"\n", b" \n "), crc32(lang.as_py().encode()), size,
+                                     bitmap and bitmap.value)
+                    yield from pa.table({"lang": pa.repeat(lang, len(found)), "phrase": found["phrase"],
+                                         "n": found["count_all"]}).to_batches()
+                    start = stop
+
+    texts = docs.select(_language(F.col("lang")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _part(first: Column, size: Column) -> Column:
@@ -252,12 +301,12 @@ def collocations(docs: DataFrame, least: int = 30, share: int = 80, top: int = 2
     ``l`` and ``r`` the two parts of the cut with the lowest score, and ``n`` all words of the
     language. A phrase is left out if a longer one has at least ``share`` percent of its count.
     """
-    split = docs.select(_language(F.col("lang")).alias("lang"), F.explode(_words(_lowered(F.col("text")), ENDS)).alias("phrase"))
-    all_words = stored(split.groupBy("lang", "phrase").agg(F.count("*").alias("n")), "word-counts")
+    all_words = stored(counted_by_text(docs, 1), "word-counts")
     words = all_words.where(F.col("n") >= least)
-    phrases = counted_by_trie(docs, words, least, max_states)
-    if phrases is None:
-        phrases = stored(counted_by_shuffle(docs, least), "phrase-counts")
+    levels = [words, *counted_by_trie(docs, words, least, max_states)]
+    for size in range(len(levels) + 1, LONGEST + 1):
+        levels.append(stored(counted_by_text(docs, size, levels[-1]).where(F.col("n") >= least), f"phrase-counts-{size}"))
+    phrases = reduce(DataFrame.unionByName, levels[1:])
     scored = _scored(phrases, words.unionByName(phrases)).join(_covered(phrases, share), ["lang", "phrase"], "left_anti")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)

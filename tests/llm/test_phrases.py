@@ -73,3 +73,14 @@ def test_trie_holds_exactly_its_phrases():
             for word in range(501):
                 assert (trie.step(np.array([state]), np.array([word]))[0] > 0) == ((int(state), word) in known)
         states = new
+
+
+def test_any_number_of_frequent_phrases_fits_one_bitmap(spark):
+    rows = [("en", f"W{i % 50} w{i} w{i + 1}. w{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    pairs = phrases.counted_by_text(docs, 2)
+    bitmap = phrases._bitmap(pairs)
+    assert bitmap.nbytes * 8 == phrases.PLACES
+    assert 0 < sum(int(bits).bit_count() for bits in bitmap[bitmap != 0] & (2 ** 63 - 1)) <= pairs.count()
+    found = phrases.counted_by_text(docs, 3, pairs).collect()
+    assert {row.phrase for row in found} == {f"w{i % 50} w{i} w{i + 1}" for i in range(3000)}
