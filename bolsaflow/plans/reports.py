@@ -346,11 +346,12 @@ def users_without_trades(users: DataFrame, trades: DataFrame) -> DataFrame:
         "id", "nome", "email")
 
 
-def approx_distinct_traders(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ticker: an HyperLogLog++ estimate of distinct users and the exact
-    trade count. The sketch state is per group and merges map-side."""
+def approx_distinct_traders(trades: DataFrame, precision: int = 14) -> DataFrame:
+    """Per ticker: an HyperLogLog estimate of distinct users (0.8 % error with 2^14 registers)
+    and the exact trade count. Sketches merge map-side; those of few users are small, and a task
+    sorts its rows by ticker instead of holding the sketches of all tickers at once."""
     return trades.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
-        F.approx_count_distinct("usuario_id", rsd).alias("traders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("usuario_id", precision)).alias("traders"),
         F.count(F.lit(1)).alias("trades")).select(
         "ticker", F.col("traders").cast("long"), F.col("trades").cast("long"))
 

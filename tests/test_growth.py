@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from bolsaflow.plans import portfolios
+from bolsaflow.plans import portfolios, reports
 
 MONTHS = [dt.datetime(2025, month, 20, tzinfo=dt.timezone.utc) for month in (1, 2, 3)]
 
@@ -39,3 +39,12 @@ def test_statement_holdings_stay_in_place_for_their_prices(spark, shuffled_joins
     assert "SortMergeJoin" not in plan(found)
     assert sorted((row.day.month, row.holdings, row.unpriced, row.value) for row in found.collect()) == [
         (1, 2, 1, 50.0), (2, 2, 0, 66.0), (3, 2, 1, 6.0)]
+
+
+def test_trader_estimates_hold_few_sketches_at_once(spark):
+    trades = spark.range(6000).selectExpr("CAST(id % 1500 AS STRING) AS usuario_id", "IF(id % 3 = 0, 'A', 'B') AS ticker")
+    found = reports.approx_distinct_traders(trades)
+    assert "ObjectHashAggregate" in plan(found)
+    for ticker, traders, count in found.collect():
+        exact = 500 if ticker == "A" else 1000
+        assert abs(traders - exact) <= 0.05 * exact and count == (2000 if ticker == "A" else 4000)
