@@ -17,7 +17,7 @@ from bolsaflow.functions.dates import day_column, is_weekend, utc_date
 from bolsaflow.functions.text import parse_number, parse_percent, normalize_header
 from bolsaflow.functions.trades import DEFAULT_SCREEN_RULES, is_sale, passes_screen
 from bolsaflow.operators.keys import key_violations, require_keys
-from bolsaflow.operators.relational import latest_per_key
+from bolsaflow.operators.relational import broadcast_if_small, latest_per_key
 from bolsaflow.schemas import INDICATORS, PERCENT_COLUMNS
 from bolsaflow.sources.html_pages import TEXT_COLUMNS, header_cells, table_rows
 
@@ -372,8 +372,9 @@ def load_key_violations(users: DataFrame, trades: DataFrame, fund: DataFrame,
     indicator = quote_dups.join(f.distinct(), ["ticker", "day"], "left_semi").select(
         F.lit("indicator_fanout").alias("check_name"), key.alias("key"), F.col("rows").cast("long"))
     fund_dups = f.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    traded = trades.where(F.col("ticker").isNotNull()).select(
-        "ticker", utc_date("data_movimentacao").alias("day")).distinct()
+    # Only trades of repeated fundamentals rows are kept, before anything is grouped.
+    traded = trades.select("ticker", utc_date("data_movimentacao").alias("day")).join(
+        broadcast_if_small(fund_dups.select("ticker", "day")), ["ticker", "day"], "left_semi").distinct()
     trade = fund_dups.join(traded, ["ticker", "day"], "left_semi").select(
         F.lit("trade_fanout").alias("check_name"), key.alias("key"), F.col("rows").cast("long"))
     return user_checks.unionByName(indicator).unionByName(trade)

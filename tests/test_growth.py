@@ -41,6 +41,16 @@ def test_statement_holdings_stay_in_place_for_their_prices(spark, shuffled_joins
         (1, 2, 1, 50.0), (2, 2, 0, 66.0), (3, 2, 1, 6.0)]
 
 
+def test_trades_are_grouped_only_where_fundamentals_repeat(spark, shuffled_joins):
+    fund, quotes = feeds(spark, [("A", 10.0, MONTHS[0]), ("A", 11.0, MONTHS[0]), ("C", 1.0, MONTHS[0])])
+    users = spark.createDataFrame([(1, "a@example.com")], "id long, email string")
+    trades = spark.createDataFrame([("A", MONTHS[0]), ("A", MONTHS[0]), ("C", MONTHS[0]), (None, MONTHS[0])],
+                                   "ticker string, data_movimentacao timestamp")
+    found = reports.load_key_violations(users, trades, fund, quotes)
+    assert "BroadcastHashJoin" in plan(found)
+    assert [tuple(row) for row in found.collect()] == [("trade_fanout", "A|2025-01-20", 2)]
+
+
 def test_trader_estimates_hold_few_sketches_at_once(spark):
     trades = spark.range(6000).selectExpr("CAST(id % 1500 AS STRING) AS usuario_id", "IF(id % 3 = 0, 'A', 'B') AS ticker")
     found = reports.approx_distinct_traders(trades)
