@@ -242,8 +242,8 @@ def _phrases(text: bytes, lang: int, size: int, shorter: np.ndarray | None) -> p
 
 
 def counted_by_text(docs: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
-    """``lang, phrase, n`` for the phrases of ``size`` words. With ``shorter``, the frequent phrases
-    of one word less, most phrases that can't be frequent are left out."""
+    """``lang, phrase, n`` for the phrases of ``size`` words. From two words on, ``shorter`` is needed: the frequent phrases
+    of one word less, by which most phrases that can't be frequent are left out."""
     bitmap = None if shorter is None else docs.sparkSession.sparkContext.broadcast(_bitmap(shorter))
     table = bytes(10 if chr(c) in ENDS else 32 if c == 9 else c for c in range(256)).lower()
 

@@ -78,7 +78,7 @@ def test_trie_holds_exactly_its_phrases():
 def test_any_number_of_frequent_phrases_fits_one_bitmap(spark):
     rows = [("en", f"W{i % 50} w{i} w{i + 1}. w{i}") for i in range(3000)]
     docs = spark.createDataFrame(rows, "lang string, text string")
-    pairs = phrases.counted_by_text(docs, 2)
+    pairs = phrases.counted_by_text(docs, 2, phrases.counted_by_text(docs, 1))
     bitmap = phrases._bitmap(pairs)
     assert bitmap.nbytes * 8 == phrases.PLACES
     assert 0 < sum(int(bits).bit_count() for bits in bitmap[bitmap != 0] & (2 ** 63 - 1)) <= pairs.count()
