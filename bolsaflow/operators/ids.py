@@ -18,7 +18,7 @@ retried tasks consistent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,21 +34,28 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
 
 
 def number_in_blocks(df: DataFrame, block_cols: Sequence[str], order_cols: Sequence[Column | str],
-                     start: int = 0, id_col: str = "id") -> DataFrame:
+                     start: int = 0, id_col: str = "id",
+                     extend: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``id_col`` = start+1, start+2, ... in ascending (block_cols, order_cols).
 
     ``block_cols`` must be non-NULL and ascending in the wanted order, each
     block holding a bounded number of rows; ``order_cols`` should make the order
     total within a block (rows equal in all of them are interchangeable).
+    ``extend`` may add columns to the table of blocks, one row each; every row gets those of
+    its block, without a lookup of its own.
     """
     blocks = list(block_cols)
     counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_block_rows"))
     offsets = running_offsets(counts, blocks, "_block_rows", "_block_offset")
+    known = offsets.columns
+    if extend is not None:
+        offsets = extend(offsets)
+    # Ranked first, the rows are sorted once: the join finds them in the order of their blocks.
     within = Window.partitionBy(*blocks).orderBy(*_cols(order_cols))
-    numbered = df.join(offsets, blocks).withColumn(
-        id_col,
-        (F.lit(start).cast("long") + F.col("_block_offset") + F.row_number().over(within)).cast("long"))
-    return numbered.select(id_col, *[c for c in df.columns if c != id_col])
+    numbered = df.withColumn("_rank", F.row_number().over(within)).join(offsets, blocks).withColumn(
+        id_col, (F.lit(start).cast("long") + F.col("_block_offset") + F.col("_rank")).cast("long"))
+    return numbered.select(id_col, *[c for c in df.columns if c != id_col],
+                           *[c for c in offsets.columns if c not in known])
 
 
 def running_offsets(counts: DataFrame, order: Sequence[str], size_col: str,

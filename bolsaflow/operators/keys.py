@@ -86,6 +86,7 @@ def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
     shuffle instead of one per table. Whole numbers stay numbers, other keys go
     as text. Raises ``KeyViolationError``."""
     parts = []
+    checked = [name for name, (_, primary) in tables.items() if primary]
     numeric = all(len(primary) == 1 and df.schema[primary[0]].dataType == LongType()
                   for df, primary in tables.values() if primary)
     for name, (df, primary) in tables.items():
@@ -93,14 +94,15 @@ def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
             continue
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in primary])
         key = F.col(primary[0]) if numeric else _key_text(primary)
-        parts.append(df.select(F.lit(name).alias("_table"), key.alias("key"),
+        parts.append(df.select(F.lit(checked.index(name)).alias("_table"), key.alias("key"),
                                any_null.alias("_null")))
     if not parts:
         return
-    keys = reduce(DataFrame.unionByName, parts)
+    # Hardly a key repeats, so counting before the shuffle would only make its rows wider.
+    keys = reduce(DataFrame.unionByName, parts).repartition("key")
     found = (keys.groupBy("_table", "key", "_null").agg(F.count(F.lit(1)).alias("rows"))
              .where((F.col("rows") > 1) | F.col("_null")).limit(5).collect())
     if found:
-        shown = ", ".join(f"{r['_table']}: {'id_null' if r['_null'] else 'id_repeated'}({r['key']}) x{r['rows']}"
+        shown = ", ".join(f"{checked[r['_table']]}: {'id_null' if r['_null'] else 'id_repeated'}({r['key']}) x{r['rows']}"
                           for r in found)
         raise KeyViolationError(f"key violations: {shown}")

@@ -55,6 +55,8 @@ def lookup_unique(left: DataFrame, right: DataFrame, keys: Sequence[str], values
     rkeys = list(keys)
     matches = F.count(F.lit(1))
     if equal_rows_are_one:
+        # The sums below are wider than the rows, so the rows are shuffled before they are summed.
+        right = right.where(all_present(rkeys)).repartition(*rkeys)
         agree = [(F.count(v) == 0) | ((F.count(v) == F.count(F.lit(1))) & (F.min(v) == F.max(v))) for v in values]
         matches = F.when(reduce(lambda a, b: a & b, agree), F.lit(1)).otherwise(matches)
     agg = (right.where(all_present(rkeys)).groupBy(*rkeys)

@@ -11,6 +11,8 @@ Notes for users of the tables:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ from bolsaflow.functions.trades import (
     trade_value,
 )
 from bolsaflow.operators.relational import (
+    all_present,
     broadcast_if_small,
     build_dimension,
     lookup_unique,
     one_per_group,
 )
+from bolsaflow.plans import silver
 from bolsaflow.schemas import INDICATORS, names, FACT_INDICADORES, FACT_NEGOCIACOES, FACT_OPORTUNIDADES
 
 
@@ -102,11 +106,9 @@ def dim_usuarios(users: DataFrame) -> DataFrame:
     return build_dimension(users, ["nome", "email"])
 
 
-def priced_trades(trades: DataFrame, indicators: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each silver trade with its date key, the indicator row of the same ticker
-    and date key (acao_id and the eight indicators), the signed quantity and
-    the value. The original quantity stays as ``quantidade_original`` and
-    ``_priced`` tells whether an indicator row was found.
+def with_prices(trades: DataFrame, indicators: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each trade with its date key and the indicator row of the same ticker and date key
+    (acao_id and the eight indicators); ``_priced`` tells whether one was found.
 
     Trades with no date key or ticker skip the join. Repeated indicator rows that agree
     count as one; a trade matching rows that disagree fails the job.
@@ -114,8 +116,13 @@ def priced_trades(trades: DataFrame, indicators: DataFrame, calendar: DataFrame)
     keyed = calendar_lookup(trades, calendar, "data_movimentacao")
     carried = (["acao_id"] if "acao_id" in indicators.columns else []) + list(INDICATORS)
     ind = indicators.select("ticker", "tempo_id", *carried)
-    priced = lookup_unique(keyed, ind, ["ticker", "tempo_id"], carried,
-                           "fact_negociacoes: indicator lookup", matched="_priced", equal_rows_are_one=True)
+    return lookup_unique(keyed, ind, ["ticker", "tempo_id"], carried,
+                         "fact_negociacoes: indicator lookup", matched="_priced", equal_rows_are_one=True)
+
+
+def with_values(priced: DataFrame) -> DataFrame:
+    """Trades with prices, the signed quantity and the value. The original quantity stays as
+    ``quantidade_original``."""
     return priced.select(
         *[c for c in priced.columns if c != "quantidade"],
         F.col("quantidade").alias("quantidade_original"),
@@ -123,6 +130,11 @@ def priced_trades(trades: DataFrame, indicators: DataFrame, calendar: DataFrame)
         trade_value("cotacao", "quantidade").alias("valor_total"))
 
 
+def priced_trades(trades: DataFrame, indicators: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each silver trade with its date key, indicators, signed quantity and value."""
+    return with_values(with_prices(trades, indicators, calendar))
+
+
 def fact_negociacoes(priced: DataFrame, dim_tipo_rows: DataFrame) -> DataFrame:
     """The trade fact: priced trades with the trade-type key (NULL when any of
     the three type columns is NULL)."""
@@ -132,3 +144,24 @@ def fact_negociacoes(priced: DataFrame, dim_tipo_rows: DataFrame) -> DataFrame:
     cond = ((F.col("tipo_ativo") == F.col("_ta")) & (F.col("tipo_acao") == F.col("_tc"))
             & (F.col("tipo_negociacao") == F.col("_tn")))
     return priced.join(types, cond, "left").select(*names(FACT_NEGOCIACOES))
+
+
+def trade_fact(trades: DataFrame, indicators: DataFrame, calendar: DataFrame, dim_tipo_rows: DataFrame,
+               start: int = 0) -> DataFrame:
+    """The trade fact from silver trades, or from landed ones, which get ids from ``start`` + 1.
+
+    Trades are shuffled for their ids and for their prices. Meanwhile the row of ``dim_tipo``
+    stands for their three type columns, so that less is moved.
+    """
+    columns = ("tipo_ativo", "tipo_acao", "tipo_negociacao")
+    types = broadcast_if_small(dim_tipo_rows.select(F.col("id").alias("_type"), *columns))
+    landed = "id" not in trades.columns
+    rows = (silver.with_days(trades) if landed else trades).alias("t").join(
+        types.alias("k"), reduce(lambda a, b: a & b, [F.col(f"t.{c}").eqNullSafe(F.col(f"k.{c}")) for c in columns]), "left")
+    short = rows.select("t.usuario_id", "t._row" if landed else "t.id", "t.ticker", "t.data_movimentacao",
+                        "t.quantidade", "_type")
+    if landed:
+        short = silver.number_trades(short, start).withColumn("usuario_id", silver.typed_user_id()).drop("_row")
+    priced = with_prices(short, indicators, calendar).join(types, "_type", "left")
+    return with_values(priced).withColumn("tipo_id", F.when(all_present(columns), F.col("_type"))).select(
+        *names(FACT_NEGOCIACOES))

@@ -124,8 +124,10 @@ class Landed:
         indicators = self.indicators if with_ids else self.indicator_values
         return gold.priced_trades(trades, indicators, self.feed_calendar)
 
-    def fact_negociacoes(self) -> DataFrame:
-        return gold.fact_negociacoes(self.priced(True), self.dim_tipo)
+    def fact_negociacoes(self, indicators: DataFrame | None = None) -> DataFrame:
+        """The trade fact, priced with ``indicators`` where they are stored already."""
+        return gold.trade_fact(self.trades, self.indicators if indicators is None else indicators,
+                               self.feed_calendar, self.dim_tipo)
 
     def latest_fund_day(self) -> dt.date:
         day = reports.latest_day(self.fund, "_extracted_date")
@@ -558,8 +560,7 @@ def fact_negociacoes(spark: SparkSession, folder: str) -> DataFrame:
     """Build the trade fact, pricing trades with the written indicator fact."""
     src = Landed(spark, folder)
     written = _publish_one(spark, "fact_indicadores", gold.fact_indicadores(src.indicators))
-    priced = gold.priced_trades(src.trades_silver, written, src.feed_calendar)
-    return _publish_one(spark, "fact_negociacoes", gold.fact_negociacoes(priced, src.dim_tipo))
+    return _publish_one(spark, "fact_negociacoes", src.fact_negociacoes(written))
 
 
 def linked_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ rebuilt whole from the landed sheets on every run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,23 +124,30 @@ def type_trades(bronze: DataFrame) -> DataFrame:
         day_column(bronze, "_extracted_date").alias("extracted_date"))
 
 
-def number_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
+def number_trades(bronze: DataFrame, start: int = 0,
+                  extend: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Landed trades with gap-free ids in sheet order: user id as text, then sheet position.
 
     Ids start at ``start`` + 1 and are assigned per block of one user's sheet
     positions, so a user with a large share of all trades is numbered by many
-    tasks.
+    tasks. ``extend`` may add columns by ``usuario_id``, see ``number_in_blocks``.
     """
     blocked = bronze.withColumn("_block", F.floor(F.col("_row") / F.lit(BLOCK_ROWS)))
-    order = ["_row", "tipo_ativo", "ticker", "data_movimentacao", "quantidade", "tipo_acao",
-             "tipo_negociacao", "_extracted_date"]
-    return number_in_blocks(blocked, ["usuario_id", "_block"], order, start)
+    order = ["_row", *(name for name in ("tipo_ativo", "ticker", "data_movimentacao", "quantidade", "tipo_acao",
+                                         "tipo_negociacao", "_type") if name in bronze.columns)]
+    return number_in_blocks(blocked, ["usuario_id", "_block"], order, start, extend=extend).drop("_block")
 
 
-def conform_trades(bronze: DataFrame, start: int = 0) -> DataFrame:
-    """Silver trades: numbered and typed but not cleaned; repeated entries stay."""
-    return number_trades(bronze, start).select(
-        "id", typed_user_id().alias("usuario_id"), "tipo_ativo", "ticker",
+def with_days(bronze: DataFrame) -> DataFrame:
+    """Landed trades with days in place of timestamps, which makes them smaller to shuffle."""
+    return bronze.select(
+        "usuario_id", "_row", "tipo_ativo", "ticker",
         day_column(bronze, "data_movimentacao").alias("data_movimentacao"),
-        F.col("quantidade").cast("int"), "tipo_acao", "tipo_negociacao",
+        F.col("quantidade").cast("int").alias("quantidade"), "tipo_acao", "tipo_negociacao",
         day_column(bronze, "_extracted_date").alias("extracted_date"))
+
+
+def conform_trades(bronze: DataFrame, start: int = 0,
+                   extend: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Silver trades: numbered and typed but not cleaned; repeated entries stay."""
+    return number_trades(with_days(bronze), start, extend).withColumn("usuario_id", typed_user_id()).drop("_row")

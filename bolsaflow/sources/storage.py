@@ -126,7 +126,7 @@ def publish_tables(tables: Mapping[str, tuple[DataFrame, Sequence[str], Sequence
     try:
         written = {}
         for name, (df, _, _) in tables.items():
-            writer = df.write
+            writer = df.write.option("compression", "zstd")
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(partition_by[name])
             writer.parquet(f"{staged}/{name}")
