@@ -571,7 +571,7 @@ def linked_facts(spark: SparkSession, folder: str) -> DataFrame:
                                      "dim_acoes_versoes", primary=["id"])
     people = storage.publish_table(gold.dim_usuarios(src.users), f"{root}/dim_usuarios", "dim_usuarios", primary=["id"])
     asked = silver.type_trades(src.trades).select("ticker", F.col("data_movimentacao").alias("day"))
-    trades = linked.linked_trades(src.trades_silver, asked, linked.user_keys(src.users, people), versions)
+    trades = linked.linked_trades(src.trades, asked, linked.user_keys(src.users, people), versions)
     indicators = linked.linked_indicators(src.fund_history, silver.conform_quotes(src.quotes), src.feed_calendar, versions)
     storage.publish_tables({"fact_negociacoes": (trades, ["id"], []), "fact_indicadores": (indicators, ["id"], [])}, root)
     stock = versions.select(F.col("id").alias("stock_id"), "name", "sector", "type")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from bolsaflow.functions.trades import price_fallback, signed_quantity
 from bolsaflow.operators.ids import number_sorted
-from bolsaflow.operators.relational import lookup_unique
+from bolsaflow.operators.relational import BROADCAST_MAX_ROWS, lookup_unique
 from bolsaflow.operators.timelines import carried_forward
 from bolsaflow.plans.gold import calendar_lookup
+from bolsaflow.plans.silver import conform_trades, typed_user_id
 from bolsaflow.plans.stocks import stock_versions
 from bolsaflow.schemas import INDICATORS
 
@@ -28,9 +29,16 @@ def with_version(facts: DataFrame, day: str, asked: DataFrame, versions: DataFra
     """Add ``stock_id``, the version of the row's ticker valid on its ``day``; NULL if none was.
 
     ``asked`` names at least every ``ticker`` and ``day`` of the facts. A version ends where the
-    next one of its ticker starts, so the latest start decides.
+    next one of its ticker starts, so the latest start decides. Where all versions fit into a
+    task, the facts are looked up where they are; else by ticker and day.
     """
     starts = versions.select("ticker", F.col("valid_from").alias("day"), F.col("id").alias("stock_id"))
+    if starts.count() <= BROADCAST_MAX_ROWS:
+        listed = starts.groupBy(F.col("ticker").alias("_ticker")).agg(
+            F.collect_list(F.struct("day", "stock_id")).alias("_starts"))
+        begun = F.filter("_starts", lambda start: start["day"] <= F.col(day))
+        return facts.join(F.broadcast(listed), F.col("ticker") == F.col("_ticker"), "left").withColumn(
+            "stock_id", F.array_max(begun)["stock_id"]).drop("_ticker", "_starts")
     return lookup_unique(facts, carried_forward(asked, starts, ["stock_id"]), ["ticker", "day"], ["stock_id"],
                          "stock version lookup", left_keys=["ticker", day])
 
@@ -44,9 +52,13 @@ def user_keys(users: DataFrame, dim_usuarios: DataFrame) -> DataFrame:
 
 
 def linked_trades(trades: DataFrame, asked: DataFrame, keys: DataFrame, versions: DataFrame) -> DataFrame:
-    """Every silver trade once, with its signed quantity, ``user_key`` and ``stock_id``."""
-    versioned = with_version(trades, "data_movimentacao", asked, versions)
-    return lookup_unique(versioned, keys, ["usuario_id"], ["user_key"], "user lookup").select(
+    """Every landed trade once, with its signed quantity, ``user_key`` and ``stock_id``. Users
+    are looked up once per block of their trades."""
+    def with_user(blocks: DataFrame) -> DataFrame:
+        return lookup_unique(blocks.withColumn("_user", typed_user_id()), keys, ["usuario_id"], ["user_key"],
+                             "user lookup", left_keys=["_user"]).drop("_user")
+
+    return with_version(conform_trades(trades, extend=with_user), "data_movimentacao", asked, versions).select(
         "id", "usuario_id", "ticker", "data_movimentacao",
         signed_quantity("tipo_negociacao", "quantidade").alias("quantidade"), "user_key", "stock_id")
 
