@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bolsaflow.operators.ids import high_water_mark
-from bolsaflow.plans import gold, silver
+from bolsaflow.plans import gold
 from bolsaflow.schemas import FACT_NEGOCIACOES, SHEET_TRADES, names
 from bolsaflow.sources.storage import read_or_none
 from bolsaflow.streaming.batches import own_folder, stream_id
@@ -24,9 +24,7 @@ from bolsaflow.streaming.batches import own_folder, stream_id
 def priced_trade_rows(trades: DataFrame, indicators: DataFrame, calendar: DataFrame,
                       dim_tipo_rows: DataFrame, start: int = 0) -> DataFrame:
     """Trade fact rows for a set of landed trade rows, ids from ``start`` + 1."""
-    typed = silver.conform_trades(trades, start)
-    priced = gold.priced_trades(typed, indicators, calendar)
-    return gold.fact_negociacoes(priced, dim_tipo_rows)
+    return gold.trade_fact(trades, indicators, calendar, dim_tipo_rows, start)
 
 
 def stream_trade_pricing(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -47,7 +45,7 @@ def stream_trade_pricing(spark: SparkSession, landing: str, output: str, checkpo
             start = high_water_mark(stored.where(
                 (F.col("stream") != stream_id(batch)) | (F.col("batch_id") != batch_id)))
         rows = priced_trade_rows(batch, indicators, calendar, dim_tipo_rows, start)
-        rows.write.mode("overwrite").parquet(f"{output}/{own_folder(batch, batch_id)}")
+        rows.write.option("compression", "zstd").mode("overwrite").parquet(f"{output}/{own_folder(batch, batch_id)}")
 
     writer = source.writeStream.foreachBatch(price_batch).option("checkpointLocation", checkpoint)
     if available_now:
