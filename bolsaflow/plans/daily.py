@@ -157,7 +157,6 @@ def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     staged = storage.publish_table(indicators, f"{layers.root}/staging/fact_indicadores",
                                    "fact_indicadores", primary=["id"])
     types = gold.dim_tipo(trades)
-    priced = gold.priced_trades(trades, staged, calendar)
     existing = storage.read_or_none(spark, layers.gold_dim_tempo)
     new_days = cal.dim_tempo(calendar, existing).select(*names(DIM_TEMPO))
     tables = {
@@ -166,7 +165,7 @@ def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
         "dim_usuarios": (gold.dim_usuarios(users), ["id"], []),
         "fact_indicadores": (staged, ["id"], []),
         "fact_oportunidades": (gold.fact_oportunidades(staged), ["id"], []),
-        "fact_negociacoes": (gold.fact_negociacoes(priced, types), ["id"], []),
+        "fact_negociacoes": (gold.trade_fact(trades, staged, calendar, types), ["id"], []),
     }
     report = storage.publish_tables(tables, f"{layers.root}/gold")
     new_days.write.mode("append").parquet(layers.gold_dim_tempo)
