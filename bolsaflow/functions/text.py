@@ -6,6 +6,8 @@ codegen; only HTML pages need Python (see ``read_first_table``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ def _col(c: Column | str) -> Column:
 def fail_unless_parsed(text: Column, parsed: Column, message: Column | str) -> Column:
     """``parsed``, or a job failure when ``text`` is present but did not parse."""
     msg = F.lit(message) if isinstance(message, str) else message
-    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(msg)).otherwise(parsed)
+    # Named once, so that the text is parsed once.
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(msg)))
 
 
 #: A decimal number with an optional exponent. Casts alone would also take '12d' and 'NaN'.
@@ -42,13 +45,17 @@ def parse_percent(c: Column | str, label: Column | str | None = None) -> Column:
     '%' is dropped; the rest must read as a double. NULL stays NULL; any other
     text (including the empty string) fails the job.
     """
-    text = _col(c)
-    parsed = strict_double(F.translate(text, ",.%", ".")) / F.lit(100.0)
     where = label if label is not None else F.lit("percent")
     where = F.lit(where) if isinstance(where, str) else where
-    message = F.concat(F.lit("unparsable percent text in "), where, F.lit(": '"),
-                       F.coalesce(text, F.lit("")), F.lit("'"))
-    return fail_unless_parsed(text, parsed, message)
+
+    def parse(text: Column) -> Column:
+        plain = reduce(lambda t, swap: F.replace(t, *map(F.lit, swap)), ((".", ""), ("%", ""), (",", ".")), text)
+        message = F.concat(F.lit("unparsable percent text in "), where, F.lit(": '"), text, F.lit("'"))
+        return fail_unless_parsed(text, strict_double(plain) / F.lit(100.0), message)
+
+    # Within an array expression a column adds little to the generated code. Written out for
+    # several columns, that code gets too long for the JVM to compile, and runs many times slower.
+    return F.get(F.transform(F.array(_col(c)), parse), F.lit(0))
 
 
 def read_number(c: Column | str) -> Column:

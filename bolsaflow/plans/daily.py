@@ -23,9 +23,11 @@ is appended insert-if-absent: stored rows keep their first values.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bolsaflow.functions.dates import utc_day_start
 from bolsaflow.plans import calendar as cal
@@ -40,6 +42,7 @@ from bolsaflow.schemas import (
     SILVER_USERS,
     names,
 )
+from bolsaflow.session import together
 from bolsaflow.sources import loads, storage
 from bolsaflow.sources.html_pages import parse_screen_pages
 from bolsaflow.sources.quote_docs import parse_quote_docs
@@ -111,6 +114,16 @@ def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFram
     merged.write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
 
 
+def load_sheets(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
+    """Rebuild silver users and trades from the sheets as landed by the run of ``run_date``."""
+    users = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))
+    storage.publish_table(users.select(*names(SILVER_USERS)), layers.silver_usuarios,
+                          "silver usuarios", primary=["id"], unique=[["email"]])
+    landed = spark.read.parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
+    storage.publish_table(silver.conform_trades(landed).select(*names(SILVER_TRADES)),
+                          layers.silver_negociacoes, "silver negociacoes", primary=["id"])
+
+
 def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
     """Extend the calendar, rebuild users and trades, append the feed histories."""
     calendar = storage.read_or_none(spark, layers.silver_tempo)
@@ -144,7 +157,7 @@ def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
 def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     """Rebuild the star from silver and publish it; dim_tempo only grows.
 
-    The indicator fact is written first and read back for the later facts.
+    The indicator fact is written before the other facts, which read it back.
     All key checks pass before any gold folder is replaced.
     """
     calendar = spark.read.parquet(layers.silver_tempo).select(*names(SILVER_CALENDAR))
@@ -154,8 +167,6 @@ def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     trades = spark.read.parquet(layers.silver_negociacoes)
 
     indicators = gold.fact_indicadores(gold.indicator_rows(funds, quotes, calendar))
-    staged = storage.publish_table(indicators, f"{layers.root}/staging/fact_indicadores",
-                                   "fact_indicadores", primary=["id"])
     types = gold.dim_tipo(trades)
     existing = storage.read_or_none(spark, layers.gold_dim_tempo)
     new_days = cal.dim_tempo(calendar, existing).select(*names(DIM_TEMPO))
@@ -163,9 +174,10 @@ def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
         "dim_acoes": (gold.dim_acoes(quotes), ["id"], []),
         "dim_tipo": (types, ["id"], []),
         "dim_usuarios": (gold.dim_usuarios(users), ["id"], []),
-        "fact_indicadores": (staged, ["id"], []),
-        "fact_oportunidades": (gold.fact_oportunidades(staged), ["id"], []),
-        "fact_negociacoes": (gold.trade_fact(trades, staged, calendar, types), ["id"], []),
+        "fact_indicadores": (indicators, ["id"], []),
+        "fact_oportunidades": (lambda written: gold.fact_oportunidades(written["fact_indicadores"]), ["id"], []),
+        "fact_negociacoes": (lambda written: gold.trade_fact(trades, written["fact_indicadores"], calendar, types),
+                             ["id"], []),
     }
     report = storage.publish_tables(tables, f"{layers.root}/gold")
     new_days.write.mode("append").parquet(layers.gold_dim_tempo)
@@ -204,12 +216,17 @@ def bootstrap_history(spark: SparkSession, root: str, fund: DataFrame, quotes: D
     as appending them one run at a time.
     """
     layers = Layers(root)
-    for path, schema, conform, snapshots, payloads in (
-        (layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS, silver.conform_fundamentals, fund, fund_payloads),
-        (layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes, quotes, quote_payloads),
-    ):
+
+    def load(path: str, schema: StructType, conform: Callable[[DataFrame], DataFrame], snapshots: DataFrame,
+             payloads: DataFrame | None) -> None:
         batches = {SNAPSHOT: conform(snapshots)} | ({} if payloads is None else {PAYLOAD: conform(payloads)})
         loads.append_loads(spark, path, batches, schema, FEED_KEYS, silver.number_by_day)
+
+    together(
+        spark,
+        lambda: load(layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS, silver.conform_fundamentals, fund,
+                     fund_payloads),
+        lambda: load(layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes, quotes, quote_payloads))
     sources = [df for df in (fund, quotes, fund_payloads, quote_payloads) if df is not None]
     days = cal.run_days(*((df, "_extracted_date") for df in sources))
     stored = storage.read_or_none(spark, layers.silver_tempo)
@@ -234,21 +251,21 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
     on every run, so only the last rebuild counts.
     """
     layers = Layers(root)
-    storage.write_snapshot(parse_screen_pages(pages), layers.bronze_fundamentus, landed=pages)
-    storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi, landed=docs)
+    together(
+        spark,
+        lambda: storage.write_snapshot(parse_screen_pages(pages), layers.bronze_fundamentus, landed=pages),
+        lambda: storage.write_snapshot(parse_quote_docs(docs), layers.bronze_brapi, landed=docs))
     landed_f = spark.read.parquet(layers.bronze_fundamentus)
     landed_q = spark.read.parquet(layers.bronze_brapi)
     last = cal.run_days(*((df, "_extracted_date") for df in (fund, quotes, landed_f, landed_q))).agg(
         F.max("day")).first()[0]
-    bootstrap_history(spark, root, fund, quotes, landed_f, landed_q)
-    stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
-    stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
-    users_s = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))
-    storage.publish_table(users_s.select(*names(SILVER_USERS)), layers.silver_usuarios,
-                          "silver usuarios", primary=["id"], unique=[["email"]])
-    landed_t = spark.read.parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
-    storage.publish_table(silver.conform_trades(landed_t).select(*names(SILVER_TRADES)),
-                          layers.silver_negociacoes, "silver negociacoes", primary=["id"])
+
+    def replay_sheets() -> None:
+        stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
+        stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
+        load_sheets(spark, layers, last)
+
+    together(spark, replay_sheets, lambda: bootstrap_history(spark, root, fund, quotes, landed_f, landed_q))
     return build_gold(spark, layers)
 
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -66,6 +69,16 @@ def state_root(spark: SparkSession) -> str:
     return root
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that don't need each other at the same time, so that one uses the cores that
+    another leaves idle. All of them end before the first failure is raised."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inherit(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the state root for one run of one job."""
     return f"{state_root(spark)}/jobs/{name}-{uuid.uuid4().hex[:12]}"

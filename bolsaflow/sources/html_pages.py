@@ -36,22 +36,30 @@ def first_fetches(payloads: DataFrame, id_col: str) -> DataFrame:
     return payloads.join(keep, id_col, "left_semi")
 
 
+def spread_payloads(payloads: DataFrame, id_col: str) -> DataFrame:
+    """Payloads dealt over all tasks. A small file can hold very many of them, and one task
+    would read it; a fixed number of partitions keeps Spark from joining them again."""
+    tasks = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(tasks, id_col)
+
+
 def table_rows(pages: DataFrame, id_col: str = "page_id", strict: bool = True) -> DataFrame:
     """One row per table row below the header: ``id_col``, snapshot_day,
-    header (header texts), pos (1-based row number) and cells (trimmed cell
-    texts). A page without a table fails the job or, if not ``strict``, gives one row
+    header (header texts), names (their column names), pos (1-based row number) and cells
+    (trimmed cell texts). A page without a table fails the job or, if not ``strict``, gives one row
     whose header is NULL."""
     message = F.concat(F.lit("page without a table: "), F.col(id_col).cast("string"))
     empty_row = F.array().cast("array<string>")
     no_table = F.raise_error(message) if strict else F.array(empty_row, empty_row)
     read = pages.select(id_col, "snapshot_day", read_first_table("html").alias("_rows"))
+    header = F.try_element_at("_rows", F.lit(1))
     headed = read.select(
-        id_col, "snapshot_day", F.try_element_at("_rows", F.lit(1)).alias("header"),
+        id_col, "snapshot_day", header.alias("header"), F.transform(header, normalize_header).alias("names"),
         F.when(F.col("_rows").isNull(), no_table).otherwise(F.col("_rows")).alias("_rows"))
     exploded = headed.select(
-        id_col, "snapshot_day", "header",
+        id_col, "snapshot_day", "header", "names",
         F.posexplode(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(0)))).alias("_p", "cells"))
-    return exploded.select(id_col, "snapshot_day", "header", (F.col("_p") + 1).alias("pos"), "cells")
+    return exploded.select(id_col, "snapshot_day", "header", "names", (F.col("_p") + 1).alias("pos"), "cells")
 
 
 def header_cells(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -73,8 +81,8 @@ def parse_screen_pages(pages: DataFrame, latest_only: bool = True, keep_id: bool
     """
     if latest_only:
         pages = latest_fetches(pages, "page_id")
-    rows = table_rows(pages, strict=strict).select(
-        "page_id", "snapshot_day", "cells", F.transform("header", normalize_header).alias("_names"))
+    rows = table_rows(spread_payloads(pages, "page_id"), strict=strict).select(
+        "page_id", "snapshot_day", "cells", F.col("names").alias("_names"))
     read = parse_number if strict else read_number
     # All numeric cells of a row are parsed by one array expression, which keeps
     # the generated code small however many columns the screen has.

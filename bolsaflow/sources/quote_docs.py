@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from bolsaflow.sources.html_pages import latest_fetches
+from bolsaflow.sources.html_pages import latest_fetches, spread_payloads
 
 # The nine keys taken from each stock object; volume is read as its JSON text
 # so that whole numbers written as 1234.0 convert exactly.
@@ -41,7 +41,7 @@ def parse_quote_docs(docs: DataFrame, latest_only: bool = True, keep_id: bool =
         docs = latest_fetches(docs, "doc_id")
     checked = F.from_json(F.concat(F.lit('{"docs":['), "body", F.lit("]}")), CHECKED,
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"})
-    parsed = docs.select("doc_id", "snapshot_day", checked.alias("_checked")).withColumn(
+    parsed = spread_payloads(docs, "doc_id").select("doc_id", "snapshot_day", checked.alias("_checked")).withColumn(
         "_doc", F.when(F.col("_checked._broken").isNull() & (F.size("_checked.docs") == 1),
                        F.get("_checked.docs", F.lit(0))))
     stocks = parsed.select(

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from bolsaflow.schemas import BRONZE_FUNDAMENTALS, BRONZE_QUOTES, names
@@ -166,3 +167,16 @@ def test_texts_that_only_casts_accept_fail(spark, text):
     for parse in (parse_number, parse_percent):
         with pytest.raises(Exception, match="unparsable"):
             frame.select(parse("t")).collect()
+
+
+def test_payloads_of_one_file_are_read_by_several_tasks(spark):
+    # Made up for the test: pages with one row, documents with one stock.
+    html = "<table><tr><th>Papel</th></tr><tr><td>AAAA3</td></tr></table>"
+    body = '{"stocks": [{"stock": "AAAA3"}]}'
+    landed = spark.range(40).coalesce(1).select(
+        F.col("id").alias("page_id"), F.col("id").alias("doc_id"), F.col("id").cast("string").alias("url"),
+        F.lit("2025-01-02").cast("date").alias("snapshot_day"), F.lit("2025-01-02").cast("timestamp").alias("fetched_at"),
+        F.lit(html).alias("html"), F.lit(body).alias("body"))
+    for rows in (parse_screen_pages(landed), parse_quote_docs(landed)):
+        tasks = [task for task, in rows.select(F.spark_partition_id()).collect()]
+        assert len(tasks) == 40 and len(set(tasks)) > 1

@@ -1,6 +1,7 @@
 """Snapshots and histories when days are landed or loaded again."""
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from bolsaflow.operators.ids import number_sorted
 from bolsaflow.operators.keys import KeyViolationError
 from bolsaflow.plans.silver import number_by_day
+from bolsaflow.session import together
 from bolsaflow.sources import loads, storage
 
 D1, D2, D3 = (dt.date(2025, 3, day) for day in (3, 4, 5))
@@ -102,3 +104,42 @@ def test_a_failed_or_stopped_publication_leaves_the_live_tables(spark, scratch):
     assert live() == [[1, 2], [5]]
     publish(ids(3), ids())
     assert live() == [[3], []]
+
+
+def test_snapshot_rows_are_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def day(number):
+        seen.add(1)
+        return D1
+
+    rows = spark.range(5).select("id", day("id").alias("_extracted_date"))
+    storage.write_snapshot(rows, scratch + "/s", landed=days(spark, D1, D2))
+    assert seen.value == 5
+    assert spark.read.parquet(scratch + "/s").count() == 5
+
+
+def test_published_table_can_read_the_ones_before_it(spark, scratch):
+    report = storage.publish_tables({
+        "a": (spark.range(4), ["id"], []),
+        "b": (lambda written: written["a"].where("id > 1"), ["id"], []),
+    }, scratch + "/gold")
+    assert {row["table_name"]: row["rows"] for row in report.collect()} == {"a": 4, "b": 2}
+    assert spark.read.parquet(scratch + "/gold/b").count() == 2
+
+
+def test_steps_run_together_all_end_before_a_failure_is_raised(spark):
+    both, ended = Barrier(2), []
+
+    def fail():
+        both.wait(timeout=30)
+        raise ValueError("first step")
+
+    def end():
+        both.wait(timeout=30)
+        ended.append(True)
+
+    with pytest.raises(ValueError, match="first step"):
+        together(spark, fail, end)
+    assert ended == [True]
