@@ -104,14 +104,20 @@ def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFram
     """Parse and land the day's payloads and sheets (bronze)."""
     day_pages = pages.where(F.col("snapshot_day") == F.lit(run_date))
     day_docs = docs.where(F.col("snapshot_day") == F.lit(run_date))
-    storage.write_snapshot(parse_screen_pages(day_pages), layers.bronze_fundamentus, landed=day_pages)
-    storage.write_snapshot(parse_quote_docs(day_docs), layers.bronze_brapi, landed=day_docs)
-    stamped_users = stamp(users, run_date)
-    stamped_users.write.mode("overwrite").parquet(layers.bronze_sheet_users)
-    previous = previous_trades_run(spark, layers, run_date)
-    batch = stamp(trades, run_date)
-    merged = batch if previous is None else merge_user_trades(previous, batch, stamped_users)
-    merged.write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
+
+    def land_sheets() -> None:
+        stamped_users = stamp(users, run_date)
+        stamped_users.write.mode("overwrite").parquet(layers.bronze_sheet_users)
+        previous = previous_trades_run(spark, layers, run_date)
+        batch = stamp(trades, run_date)
+        merged = batch if previous is None else merge_user_trades(previous, batch, stamped_users)
+        merged.write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
+
+    together(
+        spark,
+        land_sheets,
+        lambda: storage.write_snapshot(parse_screen_pages(day_pages), layers.bronze_fundamentus, landed=day_pages),
+        lambda: storage.write_snapshot(parse_quote_docs(day_docs), layers.bronze_brapi, landed=day_docs))
 
 
 def load_sheets(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
@@ -133,26 +139,24 @@ def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
     else:
         cal.extension(calendar, today).write.mode("append").parquet(layers.silver_tempo)
 
-    users = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))
-    storage.publish_table(users.select(*names(SILVER_USERS)), layers.silver_usuarios,
-                          "silver usuarios", primary=["id"], unique=[["email"]])
-    landed = spark.read.parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
-    storage.publish_table(silver.conform_trades(landed).select(*names(SILVER_TRADES)),
-                          layers.silver_negociacoes, "silver negociacoes", primary=["id"])
-
-    for bronze_path, history, schema, conform in (
-        (layers.bronze_brapi, layers.silver_brapi_quote_list, SILVER_QUOTES, silver.conform_quotes),
-        (layers.bronze_fundamentus, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS,
-         silver.conform_fundamentals),
-    ):
+    def append_day(bronze_path: str, history: str, schema: StructType,
+                   conform: Callable[[DataFrame], DataFrame]) -> None:
         bronze = storage.read_or_none(spark, bronze_path)
         if bronze is None:
-            continue
+            return
         day = conform(bronze.where(F.col("_extracted_date") == F.lit(run_date)))
         # Retrying a run with the same landed rows changes nothing; a re-fetch
         # with other rows is a new load, appended insert-if-absent.
         loads.append_history(spark, history, day, schema, FEED_KEYS, PAYLOAD, silver.number_by_day)
 
+    together(
+        spark,
+        lambda: load_sheets(spark, layers, run_date),
+        lambda: append_day(layers.bronze_brapi, layers.silver_brapi_quote_list, SILVER_QUOTES,
+                           silver.conform_quotes),
+        lambda: append_day(layers.bronze_fundamentus, layers.silver_fundamentus_resultado, SILVER_FUNDAMENTALS,
+                           silver.conform_fundamentals))
+
 
 def build_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     """Rebuild the star from silver and publish it; dim_tempo only grows.
