@@ -80,6 +80,20 @@ def require_keys(df: DataFrame, name: str, primary: Sequence[str] = (),
         raise KeyViolationError(f"{name}: key violations: {shown}")
 
 
+def _any_repeated_or_null(keys: DataFrame) -> bool:
+    """Whether a whole number in ``key`` is NULL or stands twice in the same ``_table``.
+
+    64 neighbouring numbers share a group and have one bit each, so there are far fewer groups
+    than keys. Fewer bits than rows mean that a number repeats.
+    """
+    slot = F.shiftright("key", 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("key").bitwiseAND(63).cast("int"))
+    groups = keys.select("_table", "key").repartition(slot).groupBy("_table", slot.alias("_slot")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or(bit)).alias("different"))
+    wrong = F.col("_slot").isNull() | (F.col("different") < F.col("rows"))
+    return groups.agg(F.coalesce(F.bool_or(wrong), F.lit(False))).first()[0]
+
+
 def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
     """Check the primary keys of several tables in one aggregation: every
     table's key, tagged with the table name, goes through a single
@@ -98,8 +112,11 @@ def require_primary_keys(tables: dict[str, tuple[DataFrame, Sequence[str]]]) ->
                                any_null.alias("_null")))
     if not parts:
         return
+    keys = reduce(DataFrame.unionByName, parts)
+    if numeric and not _any_repeated_or_null(keys):
+        return
     # Hardly a key repeats, so counting before the shuffle would only make its rows wider.
-    keys = reduce(DataFrame.unionByName, parts).repartition("key")
+    keys = keys.repartition("key")
     found = (keys.groupBy("_table", "key", "_null").agg(F.count(F.lit(1)).alias("rows"))
              .where((F.col("rows") > 1) | F.col("_null")).limit(5).collect())
     if found:

@@ -7,7 +7,7 @@ Storage layout below a root folder::
     bronze/sheet_users        the users sheet of the latest run
     bronze/sheet_trades/run=D landed trades after the run of day D
     silver/tempo              calendar (append-only)
-    silver/usuarios, silver/negociacoes            rebuilt whole each run
+    silver/usuarios, silver/negociacoes            rebuilt whole when the sheets changed
     silver/brapi_quote_list, silver/fundamentus_resultado
                               feed histories, one folder per run that added rows
     silver/brapi_quote_list_loads, silver/fundamentus_resultado_loads
@@ -17,7 +17,9 @@ Storage layout below a root folder::
 Every write of a run is keyed by the run day (history loads by a digest
 of the day's landed rows), so retrying a day that stopped part way replaces
 what it wrote before instead of adding to it, while a re-fetch of a loaded day
-is appended insert-if-absent: stored rows keep their first values.
+is appended insert-if-absent: stored rows keep their first values. Landed sheets and the
+silver tables made from them carry a digest of what they were made from; a retry with the same
+sheets leaves those that were finished as they are.
 """
 
 from __future__ import annotations
@@ -99,6 +101,11 @@ def previous_trades_run(spark: SparkSession, layers: Layers, run_date: dt.date)
     return earlier.where(F.col("run") == F.lit(last)).drop("run")
 
 
+def landed_trades(layers: Layers, run_date: dt.date) -> str:
+    """Where the run of ``run_date`` lands the trades."""
+    return f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}"
+
+
 def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFrame, docs: DataFrame,
          users: DataFrame, trades: DataFrame) -> None:
     """Parse and land the day's payloads and sheets (bronze)."""
@@ -106,12 +113,16 @@ def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFram
     day_docs = docs.where(F.col("snapshot_day") == F.lit(run_date))
 
     def land_sheets() -> None:
-        stamped_users = stamp(users, run_date)
-        stamped_users.write.mode("overwrite").parquet(layers.bronze_sheet_users)
+        stamped_users, batch = stamp(users, run_date), stamp(trades, run_date)
+        listed = loads.content_digest(stamped_users)
+        storage.publish_once(spark, layers.bronze_sheet_users, listed, lambda: stamped_users, "landed users")
         previous = previous_trades_run(spark, layers, run_date)
-        batch = stamp(trades, run_date)
-        merged = batch if previous is None else merge_user_trades(previous, batch, stamped_users)
-        merged.write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
+        given = loads.content_digest(batch)
+        if previous is not None:
+            given = f"{given} {listed} {loads.content_digest(previous)}"
+        storage.publish_once(
+            spark, landed_trades(layers, run_date), given,
+            lambda: batch if previous is None else merge_user_trades(previous, batch, stamped_users), "landed trades")
 
     together(
         spark,
@@ -121,17 +132,20 @@ def land(spark: SparkSession, layers: Layers, run_date: dt.date, pages: DataFram
 
 
 def load_sheets(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
-    """Rebuild silver users and trades from the sheets as landed by the run of ``run_date``."""
-    users = silver.conform_users(spark.read.parquet(layers.bronze_sheet_users))
-    storage.publish_table(users.select(*names(SILVER_USERS)), layers.silver_usuarios,
-                          "silver usuarios", primary=["id"], unique=[["email"]])
-    landed = spark.read.parquet(f"{layers.bronze_sheet_trades}/run={run_date.isoformat()}")
-    storage.publish_table(silver.conform_trades(landed).select(*names(SILVER_TRADES)),
-                          layers.silver_negociacoes, "silver negociacoes", primary=["id"])
+    """Bring silver users and trades in line with the sheets as landed by the run of ``run_date``."""
+    users, trades = layers.bronze_sheet_users, landed_trades(layers, run_date)
+    storage.publish_once(
+        spark, layers.silver_usuarios, storage.made_from(spark, users),
+        lambda: silver.conform_users(spark.read.parquet(users)).select(*names(SILVER_USERS)),
+        "silver usuarios", primary=["id"], unique=[["email"]])
+    storage.publish_once(
+        spark, layers.silver_negociacoes, storage.made_from(spark, trades),
+        lambda: silver.conform_trades(spark.read.parquet(trades)).select(*names(SILVER_TRADES)),
+        "silver negociacoes", primary=["id"])
 
 
 def load_silver(spark: SparkSession, layers: Layers, run_date: dt.date) -> None:
-    """Extend the calendar, rebuild users and trades, append the feed histories."""
+    """Extend the calendar, load users and trades, append the feed histories."""
     calendar = storage.read_or_none(spark, layers.silver_tempo)
     today = spark.range(1).select(F.lit(run_date).alias("day"))
     if calendar is None:
@@ -265,8 +279,8 @@ def replay_history(spark: SparkSession, root: str, fund: DataFrame, quotes: Data
         F.max("day")).first()[0]
 
     def replay_sheets() -> None:
-        stamp(users, last).write.mode("overwrite").parquet(layers.bronze_sheet_users)
-        stamp(trades, last).write.mode("overwrite").parquet(f"{layers.bronze_sheet_trades}/run={last.isoformat()}")
+        storage.publish_table(stamp(users, last), layers.bronze_sheet_users, "landed users")
+        storage.publish_table(stamp(trades, last), landed_trades(layers, last), "landed trades")
         load_sheets(spark, layers, last)
 
     together(spark, replay_sheets, lambda: bootstrap_history(spark, root, fund, quotes, landed_f, landed_q))

@@ -73,6 +73,11 @@ def fingerprint(df: DataFrame) -> str:
     return _digest_text(found)
 
 
+def content_digest(df: DataFrame) -> str:
+    """As ``fingerprint``, but it also tells in which column a value stands when others are NULL."""
+    return fingerprint(df.select("*", *[F.col(c).isNull().alias(f"_{i}_null") for i, c in enumerate(df.columns)]))
+
+
 def _digest(columns: Sequence[str]):
     """Row count and sum of row hashes, which combine before a shuffle."""
     return (F.count(F.lit(1)).alias("landed"),

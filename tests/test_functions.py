@@ -137,6 +137,17 @@ def test_primary_keys_of_several_tables_in_one_pass(spark):
         require_primary_keys({"a": (good, ["id"]), "b": (bad, ["id"])})
 
 
+def test_primary_keys_repeated_anywhere_are_found(spark):
+    from bolsaflow.operators.keys import KeyViolationError, require_primary_keys
+    numbers = [-(1 << 63), -65, -64, -1, 0, 1, 63, 64, 127, (1 << 63) - 1]
+    good = spark.createDataFrame([(n,) for n in numbers], "id long")
+    require_primary_keys({"a": (good, ["id"]), "b": (good, ["id"]), "none": (good.limit(0), ["id"])})
+    for wrong in (-(1 << 63), 64, None):
+        bad = good.unionByName(spark.createDataFrame([(wrong,)], "id long"))
+        with pytest.raises(KeyViolationError, match="b: id_null" if wrong is None else rf"b: id_repeated\({wrong}\) x2"):
+            require_primary_keys({"a": (good, ["id"]), "b": (bad, ["id"])})
+
+
 def test_load_digest_ignores_order_and_sees_changes(spark):
     from bolsaflow.sources.loads import fingerprint
     rows = [("A", 1.0), ("B", None), ("A", 1.0)]

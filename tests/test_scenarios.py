@@ -89,6 +89,44 @@ def test_retried_run_does_not_double(spark, scratch):
     assert counts["dim_tempo"] == counts["silver_tempo"]
 
 
+def sheet_files(spark, root):
+    layers = Layers(root)
+    return {table: sorted(spark.read.parquet(table).inputFiles()) for table in (
+        layers.bronze_sheet_users, layers.bronze_sheet_trades, layers.silver_usuarios, layers.silver_negociacoes)}
+
+
+def test_retried_run_leaves_finished_sheets_as_they_are(spark, scratch):
+    args = inputs(spark, D4, ["AAAA3"], [("AAAA3", 10.0)], trades=[trade(1, 1, "AAAA3", D4)])
+    daily.run_daily(spark, scratch, D3, *inputs(spark, D3, ["AAAA3"], [("AAAA3", 10.0)], trades=[trade(7, 1, "AAAA3", D3)]))
+    daily.run_daily(spark, scratch, D4, *args, stop_after="silver")
+    finished = sheet_files(spark, scratch)
+    daily.run_daily(spark, scratch, D4, *args)
+    assert sheet_files(spark, scratch) == finished
+    fact = spark.read.parquet(Layers(scratch).gold_fact_negociacoes).collect()
+    assert sorted((r["id"], r["usuario_id"]) for r in fact) == [(1, 1), (2, 7)]
+
+
+def test_retried_run_takes_changed_sheets(spark, scratch):
+    # The second sheet has the same cells, but one of them has moved to another column.
+    day = dt.datetime.combine(D3, dt.time(0))
+    first, moved = ("1", 1, "acao", "AAAA3", day, 10, "ON", None), ("1", 1, "acao", "AAAA3", day, 10, None, "ON")
+    daily.run_daily(spark, scratch, D3, *inputs(spark, D3, ["AAAA3"], [("AAAA3", 10.0)], trades=[first]), stop_after="silver")
+    daily.run_daily(spark, scratch, D3, *inputs(spark, D3, ["AAAA3"], [("AAAA3", 10.0)], trades=[moved]))
+    for table in (Layers(scratch).bronze_sheet_trades, Layers(scratch).silver_negociacoes):
+        assert [(r["tipo_acao"], r["tipo_negociacao"]) for r in spark.read.parquet(table).collect()] == [(None, "ON")]
+
+
+def test_table_whose_write_failed_is_built_again(spark, scratch):
+    def fails():
+        return spark.sql("SELECT id, raise_error('stopped') AS x FROM range(1)")
+    with pytest.raises(Exception, match="stopped"):
+        storage.publish_once(spark, f"{scratch}/t", "a", fails, "t")
+    assert storage.made_from(spark, f"{scratch}/t") is None
+    storage.publish_once(spark, f"{scratch}/t", "a", lambda: spark.range(2), "t", primary=["id"])
+    storage.publish_once(spark, f"{scratch}/t", "a", fails, "t")
+    assert storage.made_from(spark, f"{scratch}/t") == "a" and spark.read.parquet(f"{scratch}/t").count() == 2
+
+
 def test_skipped_day_gets_no_calendar_row(spark, scratch):
     daily.run_daily(spark, scratch, D3, *inputs(spark, D3, ["AAAA3"], [("AAAA3", 10.0)]))
     trades = [trade(1, 1, "AAAA3", D3), trade(1, 2, "AAAA3", D4), trade(1, 3, "AAAA3", D5)]
